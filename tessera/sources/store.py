@@ -113,22 +113,51 @@ def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None
     return reader.parquet(latest[1])
 
 
+def version_token(folder: str) -> str:
+    """The token part of a version folder name ``v=<number>-<token>``."""
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    return name.split("-", 1)[1] if "-" in name else ""
+
+
+def read_all_versions(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All committed versions of an append-only table, as one DataFrame."""
+    folders = [f for _, f in committed_versions(spark, path)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short fingerprint of an input: the path, size and modification time of every
+    file under it. Equal fingerprints mean the job would read the same bytes."""
+    fs, p = _hadoop_path(spark, path)
+    it = fs.listFiles(p, True)
+    parts = []
+    while it.hasNext():
+        st = it.next()
+        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+
+
 def write_version(
     df: DataFrame,
     path: str,
     number: int | None = None,
     partition_by: list[str] | None = None,
+    token: str | None = None,
 ) -> str:
     """Write ``df`` as a new committed version of the table at ``path``.
 
-    ``number`` defaults to one past the newest committed version. Writing never
-    touches existing versions; the version becomes visible once the write commits.
+    ``number`` defaults to one past the newest committed version; ``token`` (default
+    random) is kept in the folder name so a job can recognise what produced it.
+    Writing never touches existing versions; the version becomes visible once the
+    write commits.
     """
     spark = df.sparkSession
     if number is None:
         latest = latest_version(spark, path)
         number = 0 if latest is None else latest[0] + 1
-    target = f"{path}/v={number:010d}-{uuid.uuid4().hex[:12]}"
+    target = f"{path}/v={number:010d}-{token or uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
