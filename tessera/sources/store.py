@@ -37,6 +37,9 @@ def tables_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    key = id(spark.sparkContext)
+    if key in _LOCAL_ROOT:
+        return _LOCAL_ROOT[key]
     current = spark.sparkContext.getCheckpointDir()
     if current:
         # SparkContext appends a per-application folder; keep the shared parent so that
@@ -47,10 +50,8 @@ def tables_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOT:
-        _LOCAL_ROOT[key] = tempfile.mkdtemp(prefix="tessera-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOT[key] + "/rdd-checkpoints")
+    _LOCAL_ROOT[key] = tempfile.mkdtemp(prefix="tessera-")
+    spark.sparkContext.setCheckpointDir(_LOCAL_ROOT[key] + "/rdd-checkpoints")
     return _LOCAL_ROOT[key]
 
 
