@@ -89,3 +89,51 @@ def split_by_key(
         expr = (F.when(u < acc, label)) if expr is None else expr.when(u < acc, label)
     expr = F.lit(labels[-1]) if expr is None else expr.otherwise(labels[-1])
     return df.withColumn(out, expr)
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int, keys: list[str] | None = None) -> DataFrame:
+    """Seeded sample without replacement. With ``keys`` the choice depends only on
+    the seed and the key values (repeatable under any layout); without, Spark's
+    per-partition sampler is used."""
+    if keys:
+        return sample_by_key(df, fraction, seed, keys)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def train_test_split(
+    df: DataFrame, weights: list[float], seed: int, keys: list[str] | None = None
+) -> list[DataFrame]:
+    """Seeded, disjoint split into one frame per weight. With ``keys`` a row's side
+    depends only on the seed and its key; without, Spark's ``randomSplit`` is used."""
+    if not keys:
+        return df.randomSplit(weights, seed)
+    labels = [str(i) for i in range(len(weights))]
+    tagged = split_by_key(df, weights, seed, keys, labels, "_side")
+    return [tagged.where(F.col("_side") == lab).drop("_side") for lab in labels]
+
+
+def sort_rows(df: DataFrame, by: list[str], descending: list[bool] | None = None, tie_break: list[str] | None = None) -> DataFrame:
+    """Order rows, with optional tie-break columns for a defined order."""
+    desc = descending or [False] * len(by)
+    order = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(by, desc)]
+    return df.orderBy(*order, *[F.col(t).asc() for t in (tie_break or [])])
+
+
+def top_rows(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows in ``order`` with ranks 1..n. Planned as a top-n per
+    partition and one small merge; only n rows are ranked globally."""
+    from pyspark.sql import Window
+
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def drop_sparse_columns(df: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """``df`` without the columns whose NULL share is strictly above ``threshold``.
+
+    One aggregate measures every column; only the list of column names (bounded by
+    the schema) reaches the driver. An empty table keeps all its columns."""
+    from tessera.operators.profile import null_profile
+
+    report = null_profile(df).where(F.col("null_share") > F.lit(threshold)).select("column_name")
+    return df.drop(*[r["column_name"] for r in report.collect()])

@@ -164,3 +164,11 @@ def explode_tags(df: DataFrame, col: str, sep: str, pos_out: str, tag_out: str)
         *[c for c in df.columns if c != col],
         F.posexplode(split_tags(col, sep)).alias(pos_out, tag_out),
     )
+
+
+def binarize(df: DataFrame, col: str, threshold: float, out: str) -> DataFrame:
+    """1.0 when ``col`` is strictly above ``threshold``, else 0.0 (NULL and NaN give
+    0.0), the rule of MLlib's Binarizer, for any numeric input type."""
+    x = F.col(col).cast("double")
+    _no_case_collision(df, [out])
+    return df.withColumn(out, F.when(~F.isnan(x) & (x > F.lit(float(threshold))), F.lit(1.0)).otherwise(F.lit(0.0)))

@@ -27,7 +27,8 @@ def pivot_values(df: DataFrame, key: str, category: str, value: str, values: lis
 def rank_rows(keys: DataFrame, order: list[Column], out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row of ``keys`` in ``order`` order.
 
-    ``keys`` must have one row per key and ``order`` must be a total order over them.
+    Rows that tie in ``order`` get consecutive positions in arbitrary order. ``out``
+    must not be ``_part`` or ``_pos``.
     The rows are range-partitioned on ``order`` and sorted within each partition; each
     row's position inside its partition plus the sizes of all earlier partitions is its
     global position. The partitioned table is checkpointed first so the range bounds

@@ -73,3 +73,24 @@ def gap_counts(df: DataFrame, date_col: str) -> DataFrame:
         .groupBy("gap_days")
         .agg(F.sum("n").cast("bigint").alias("occurrences"))
     )
+
+
+def previous_value(
+    df: DataFrame, col: str, order_by: list[str], out: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Add ``out``: the value of ``col`` in the preceding row in ``order_by`` order
+    (within ``partition_by`` when given); NULL for the first row.
+
+    With partitions this is a plain ``lag`` window. Over the whole table a window
+    would run in one task, so rows are instead numbered in order with the parallel
+    range numbering and joined to their predecessor's number (an equi-join on
+    position, shuffled like any other). ``order_by`` should be a total order;
+    rows that tie are ordered arbitrarily."""
+    from tessera.operators.reshape import rank_rows
+
+    if partition_by:
+        w = Window.partitionBy(*partition_by).orderBy(*order_by)
+        return df.withColumn(out, F.lag(F.col(col), 1).over(w))
+    numbered = rank_rows(df, [F.col(c).asc() for c in order_by], "_seq")
+    prev = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col(col).alias(out))
+    return numbered.join(prev, "_seq", "left").drop("_seq")

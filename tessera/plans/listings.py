@@ -97,10 +97,8 @@ def sparse_column_report(df: DataFrame, threshold: float = SPARSE_THRESHOLD) ->
 
 
 def drop_sparse(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame:
-    """``df`` without its mostly-NULL columns. One aggregate decides all columns; only
-    the column list (bounded metadata) reaches the driver."""
-    dropped = [r["column_name"] for r in sparse_column_report(df, threshold).where(~F.col("kept")).collect()]
-    return df.drop(*dropped)
+    """``df`` without its mostly-NULL columns (NULL share strictly above ``threshold``)."""
+    return clean.drop_sparse_columns(df, threshold)
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,13 +230,8 @@ def year_built_reflection(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_flags(df: DataFrame) -> DataFrame:
     """Parsed list date, weekday (1 = Sunday), the threshold weekend flag (weekday > 5,
     i.e. Friday and Saturday, 1.0/0.0) and the calendar weekend flag."""
-    df = _weekday(df)
-    return df.withColumns(
-        {
-            "listed_on_weekend": F.when(F.col("weekday") > 5, F.lit(1.0)).otherwise(F.lit(0.0)),
-            "is_weekend": F.col("weekday").isin(1, 7),
-        }
-    )
+    df = features.binarize(_weekday(df), "weekday", 5.0, "listed_on_weekend")
+    return df.withColumn("is_weekend", F.col("weekday").isin(1, 7))
 
 
 def list_weekday_flags(spark: SparkSession, data_dir: str) -> DataFrame:

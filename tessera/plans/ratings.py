@@ -7,7 +7,7 @@ movie (see ``tessera.operators.ratings.clean_ratings``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import is_valid_rating
@@ -26,10 +26,7 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:
-    """The first n rows in ``order`` with rank 1..n. The sort with limit keeps a top-n
-    per partition, so only n rows per partition reach the final ranking."""
-    top = df.orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return clean.top_rows(df, order, n, "rank")
 
 
 def most_active_users(clean: DataFrame, n: int) -> DataFrame:
@@ -228,3 +225,21 @@ def rmse_time_holdout_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("test_rows").cast("bigint"),
         "rmse",
     )
+
+
+def rating_matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full the user-by-movie matrix of clean ratings is: users, movies, counted
+    ratings and the filled share ratings / (users × movies), the first check before
+    fitting a factorisation (ALS needs enough observed cells per user and movie)."""
+    cr = _clean(spark, data_dir).select("user_id", "movie_id")
+    stats = cr.agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("movie_id").alias("movies"),
+        F.count(F.lit(1)).alias("ratings"),
+    )
+    return stats.select(
+        F.col("users").cast("bigint"),
+        F.col("movies").cast("bigint"),
+        F.col("ratings").cast("bigint"),
+        F.try_divide(F.col("ratings").cast("double"), F.col("users").cast("double") * F.col("movies")).alias("filled_share"),
+    )

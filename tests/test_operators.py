@@ -295,3 +295,47 @@ def test_latest_per_key_and_version_audit(spark):
     assert got == [(1, 2, "b"), (2, 1, "c")]
     audit = version_audit(df, "k").first()
     assert (audit.rows, audit.distinct_rows, audit.repeated_rows, audit.listings, audit.multi_version_listings, audit.max_versions) == (4, 3, 1, 2, 1, 2)
+
+
+def test_correlation_nulls_as_zero(spark):
+    df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.0), (None, 10.0)], "x double, y double")
+    r = profile.target_correlations(df, {"x": F.col("x")}, F.col("y"), nulls="zero").first()
+    assert r.correlation == pytest.approx(-0.632456, abs=1e-6)
+
+
+def test_binarize_threshold(spark):
+    df = spark.createDataFrame([(6,), (7,), (1,), (None,)], "d int")
+    assert [r.b for r in features.binarize(df, "d", 5.0, "b").collect()] == [1.0, 1.0, 0.0, 0.0]
+
+
+@pytest.mark.parametrize("parts", [1, 6])
+def test_previous_value_global_matches_window(spark, parts):
+    from pyspark.sql import Window
+
+    df = spark.range(0, 3000).select((F.col("id") * 37 % 3000).alias("t"), (F.col("id") % 11).alias("v"))
+    got = sequence.previous_value(df.repartition(parts), "v", ["t"], "prev")
+    want = df.withColumn("prev", F.lag("v", 1).over(Window.orderBy("t")))
+    assert got.select("t", "v", "prev").exceptAll(want.select("t", "v", "prev")).count() == 0
+    assert got.count() == 3000
+
+
+def test_previous_value_partitioned(spark):
+    df = spark.createDataFrame([("a", 1, 10), ("a", 2, 20), ("b", 1, 5)], "g string, t int, v int")
+    got = sorted(tuple(r) for r in sequence.previous_value(df, "v", ["t"], "p", ["g"]).collect())
+    assert got == [("a", 1, 10, None), ("a", 2, 20, 10), ("b", 1, 5, None)]
+
+
+def test_keyed_train_test_split_frames(spark):
+    df = spark.range(0, 1000).select(F.col("id").alias("k"))
+    a, b = clean.train_test_split(df, [0.8, 0.2], 42, ["k"])
+    assert a.count() + b.count() == 1000 and a.join(b, "k").count() == 0
+    s1 = {r.k for r in clean.sample_rows(df.repartition(4), 0.3, 1, ["k"]).collect()}
+    s2 = {r.k for r in clean.sample_rows(df.repartition(9), 0.3, 1, ["k"]).collect()}
+    assert s1 == s2
+
+
+def test_top_rows_and_distinct_values(spark):
+    df = spark.createDataFrame([(3, "x"), (1, "y"), (2, None), (2, None)], "n int, s string")
+    got = [(r["rank"], r.n) for r in clean.top_rows(df, [F.col("n").desc()], 2).collect()]
+    assert got == [(1, 3), (2, 2)]
+    assert profile.distinct_values(df, ["s"]).count() == 3
