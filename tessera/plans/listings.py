@@ -7,10 +7,10 @@ listing number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import parse_iso_date, safe_divide
+from tessera.functions import parse_iso_date
 from tessera.operators import clean, encode, features, profile
 from tessera.operators.dedup import current_listings, version_audit
 from tessera.sources import read_table
@@ -70,9 +70,9 @@ def top_priced_listings(spark: SparkSession, data_dir: str, n: int = 20) -> Data
     ``orderBy().limit()`` plans as a top-n per partition merged on the driver side of
     one small exchange; only n rows are ever ranked globally."""
     cur = current_listings(_listings(spark, data_dir).select("listing_no", "city", "list_price", "modified_at"))
-    top = cur.where(F.col("list_price").isNotNull()).orderBy(F.col("list_price").desc(), "listing_no").limit(n)
-    w = Window.orderBy(F.col("list_price").desc(), "listing_no")
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "listing_no", "city", "list_price")
+    priced = cur.where(F.col("list_price").isNotNull())
+    top = clean.top_rows(priced, [F.col("list_price").desc(), F.col("listing_no").asc()], n, "rank")
+    return top.select("rank", "listing_no", "city", "list_price")
 
 
 # ---------------------------------------------------------------- profiles

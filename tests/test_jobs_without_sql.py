@@ -4,7 +4,6 @@ brute-force computation, their stated error bounds or their laws."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.plans import listings, ratings
