@@ -67,8 +67,8 @@ def sample_listings(spark: SparkSession, data_dir: str, fraction: float = 0.5, s
 def top_priced_listings(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The n most expensive current listings, ties by listing number.
 
-    ``orderBy().limit()`` plans as a top-n per partition merged on the driver side of
-    one small exchange; only n rows are ever ranked globally."""
+    The sort with a limit keeps a top-n per partition and merges those in one small
+    task; only n rows are ever ranked globally."""
     cur = current_listings(_listings(spark, data_dir).select("listing_no", "city", "list_price", "modified_at"))
     priced = cur.where(F.col("list_price").isNotNull())
     top = clean.top_rows(priced, [F.col("list_price").desc(), F.col("listing_no").asc()], n, "rank")
@@ -102,8 +102,17 @@ def drop_sparse(df: DataFrame, threshold: float = SPARSE_THRESHOLD) -> DataFrame
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which listing columns are mostly empty: NULL count, share and the keep flag."""
-    return sparse_column_report(_listings(spark, data_dir))
+    """Which listing columns are mostly empty: NULL count, share and the keep flag.
+
+    The listing table without the dropped columns is written beside the report as a
+    new version of the ``listings_without_sparse_columns`` table."""
+    from tessera.sources import table_path, write_version
+
+    listings = _listings(spark, data_dir)
+    report = sparse_column_report(listings).persist()
+    dropped = [r["column_name"] for r in report.where(~F.col("kept")).collect()]
+    write_version(listings.drop(*dropped), table_path(spark, "listings_without_sparse_columns", data_dir))
+    return report
 
 
 def listing_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,3 +113,15 @@ def test_top_rank_helpers_order(spark, sf001):
     top = ratings.user_top_ratings(spark, sf001).orderBy("rank").collect()
     keys = [(-r.rating, -r.rated_at.timestamp(), r.movie_id) for r in top]
     assert keys == sorted(keys) and [r.rank for r in top] == list(range(1, len(top) + 1))
+
+
+def test_drop_sparse_columns_writes_reduced_table(spark, sf001):
+    from tessera.sources import table_path
+    from tessera.sources.store import latest_version
+
+    report = listings.drop_sparse_columns(spark, sf001).collect()
+    kept = [r.column_name for r in report if r.kept]
+    written = latest_version(spark, table_path(spark, "listings_without_sparse_columns", sf001))
+    table = spark.read.parquet(written[1])
+    assert table.columns == kept
+    assert table.count() == read_table(spark, sf001, "listings").count()
