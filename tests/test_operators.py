@@ -339,3 +339,15 @@ def test_top_rows_and_distinct_values(spark):
     got = [(r["rank"], r.n) for r in clean.top_rows(df, [F.col("n").desc()], 2).collect()]
     assert got == [(1, 3), (2, 2)]
     assert profile.distinct_values(df, ["s"]).count() == 3
+
+
+def test_hot_key_results_stay_exact(spark):
+    # One key holds a third of all rows; results must not change.
+    rows = [(0, i, i % 5) for i in range(3000)] + [(k, t, 1) for k in range(1, 3001) for t in range(2)]
+    df = spark.createDataFrame(rows, "k int, t int, v int").repartition(9)
+    latest = {r.k: r.t for r in latest_per_key(df, ["k"], [F.col("t").desc()]).collect()}
+    assert latest[0] == 2999 and all(latest[k] == 1 for k in range(1, 3001))
+    audit = version_audit(df, "k").first()
+    assert (audit.rows, audit.distinct_rows, audit.max_versions) == (9000, 9000, 3000)
+    idx, k = encode.frequency_index(df.withColumn("s", F.col("k").cast("string")), "s", "i")
+    assert k == 3001 and idx.where("s = '0'").select("i").distinct().collect()[0].i == 0.0
