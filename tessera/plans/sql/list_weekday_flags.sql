@@ -7,6 +7,6 @@ WITH d AS (
 )
 SELECT listing_no, modified_at, list_date,
        (dayofweek(list_date) + 1)::INTEGER AS weekday,
-       CASE WHEN dayofweek(list_date) + 1 > 5 THEN 1.0 ELSE 0.0 END AS listed_on_weekend,
+       CASE WHEN dayofweek(list_date) + 1 > 5 THEN 1.0 ELSE 0.0 END::DOUBLE AS listed_on_weekend,
        (dayofweek(list_date) + 1) IN (1, 7) AS is_weekend
 FROM d

@@ -6,6 +6,6 @@ WITH f AS (
 ), k AS (SELECT count(*) AS k FROM f)
 SELECT l.listing_no, l.modified_at, l.school_district,
        CASE WHEN r.idx IS NOT NULL THEN
-            list_transform(range(0, (SELECT k FROM k) - 1), lambda i: CASE WHEN i = r.idx THEN 1.0 ELSE 0.0 END)
+            list_transform(range(0, (SELECT k FROM k) - 1), lambda i: CASE WHEN i = r.idx THEN 1.0 ELSE 0.0 END::DOUBLE)
        END AS school_vec
 FROM listings AS l LEFT JOIN r ON l.school_district = r.school_district
