@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions import is_valid_rating, parse_iso_date
 from tessera.operators.upsert import upsert
@@ -13,7 +12,6 @@ from tessera.sources.store import input_fingerprint, latest_version, version_tok
 from tessera.sources.tables import SCHEMAS, table_file
 
 LISTING_COLUMNS = [f.name for f in SCHEMAS["listings"].fields]
-RATING_COLUMNS = [f.name for f in SCHEMAS["ratings"].fields]
 
 
 def listing_rejection(df: DataFrame) -> DataFrame:
@@ -69,5 +67,3 @@ def rating_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     written = upsert(spark, path, batch, ["user_id", "movie_id"], ["rated_at", "loaded_at"])
     return spark.read.schema(SCHEMAS["ratings"]).parquet(written)
 
-
-QUARANTINE_SCHEMA = T.StructType(SCHEMAS["ratings"].fields + [T.StructField("rejected_by", T.StringType())])

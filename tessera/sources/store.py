@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 _LOCAL_ROOT: dict[int, str] = {}
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path`` (any supported scheme)."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -78,7 +79,7 @@ def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
 
 def committed_versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
     """Committed versions of a table as ``(number, folder)``, oldest first."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -131,7 +132,7 @@ def read_all_versions(spark: SparkSession, path: str, schema) -> DataFrame:
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short fingerprint of an input: the path, size and modification time of every
     file under it. Equal fingerprints mean the job would read the same bytes."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     it = fs.listFiles(p, True)
     parts = []
     while it.hasNext():

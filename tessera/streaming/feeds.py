@@ -20,7 +20,7 @@ from tessera.functions import is_valid_rating, row_fingerprint
 from tessera.operators.ratings import late_flag
 from tessera.operators.upsert import merge_latest
 from tessera.sources import table_path
-from tessera.sources.store import _hadoop_path, committed_versions, latest_version, read_all_versions, write_version
+from tessera.sources.store import hadoop_path, committed_versions, latest_version, read_all_versions, write_version
 from tessera.sources.tables import SCHEMAS
 
 RATING_COLUMNS = [f.name for f in SCHEMAS["ratings"].fields]
@@ -32,7 +32,7 @@ def feed_source(spark: SparkSession, data_dir: str, name: str) -> str:
     """The stream source path of a feed: its folder, or a glob naming exactly the one
     file when the feed is delivered as a single file."""
     base = f"{data_dir.rstrip('/')}/{name}.parquet"
-    fs, p = _hadoop_path(spark, base)
+    fs, p = hadoop_path(spark, base)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return base
     return base[:-1] + "[t]"
