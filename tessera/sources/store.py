@@ -78,23 +78,21 @@ def table_path(spark: SparkSession, name: str, *inputs: str) -> str:
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """Committed versions of a table as ``(number, folder)``, oldest first."""
+    """Committed versions of a table as ``(number, folder)``, oldest first.
+
+    One glob over the ``_SUCCESS`` markers finds them all, so the cost does not grow
+    with one file-system call per version."""
     fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(p, "v=*/_SUCCESS")
+    markers = fs.globStatus(pattern) or []
     out = []
-    for status in fs.listStatus(p):
-        if not status.isDirectory():
-            continue
-        name = status.getPath().getName()
-        if not name.startswith("v="):
-            continue
-        number = name[2:].split("-", 1)[0]
-        if not number.isdigit():
-            continue
-        marker = spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if fs.exists(marker):
-            out.append((int(number), status.getPath().toString()))
+    for status in markers:
+        folder = status.getPath().getParent()
+        number = folder.getName()[2:].split("-", 1)[0]
+        if number.isdigit():
+            out.append((int(number), folder.toString()))
     out.sort()
     return out
 
