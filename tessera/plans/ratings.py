@@ -213,33 +213,18 @@ def rmse_time_holdout_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = F.lit(HOLDOUT_START).cast("timestamp_ntz")
     train = cr.where(F.col("rated_at") < cut)
     test = cr.where(F.col("rated_at") >= cut)
-    movie_mean = train.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
-    global_mean = train.select(F.avg("rating")).scalar()
-    scored = test.join(movie_mean, "movie_id", "left").withColumn(
-        "prediction", F.coalesce(F.col("movie_mean"), global_mean)
+    # One pass over the training rows: per-movie sums and counts. The global mean and
+    # the training row count are read off that small table.
+    per_movie = train.groupBy("movie_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
+    totals = per_movie.select(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    global_mean = F.try_divide(totals.select("s").scalar(), totals.select("n").scalar().cast("double"))
+    scored = test.join(per_movie, "movie_id", "left").withColumn(
+        "prediction", F.coalesce(F.col("s") / F.col("n"), global_mean)
     )
     err = F.col("rating") - F.col("prediction")
     test_stats = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
     return test_stats.select(
-        train.select(F.count(F.lit(1))).scalar().cast("bigint").alias("train_rows"),
+        F.coalesce(totals.select("n").scalar(), F.lit(0)).cast("bigint").alias("train_rows"),
         F.col("test_rows").cast("bigint"),
         "rmse",
     )
-
-
-def rating_matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full the user-by-movie matrix of clean ratings is: users, movies, counted
-    ratings and the filled share ratings / (users × movies), the first check before
-    fitting a factorisation (ALS needs enough observed cells per user and movie)."""
-    cr = _clean(spark, data_dir).select("user_id", "movie_id")
-    stats = cr.agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct("movie_id").alias("movies"),
-        F.count(F.lit(1)).alias("ratings"),
-    )
-    return stats.select(
-        F.col("users").cast("bigint"),
-        F.col("movies").cast("bigint"),
-        F.col("ratings").cast("bigint"),
-        F.try_divide(F.col("ratings").cast("double"), F.col("users").cast("double") * F.col("movies")).alias("filled_share"),
-    )
