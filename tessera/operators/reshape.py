@@ -38,9 +38,12 @@ def rank_rows(keys: DataFrame, order: list[Column], out: str, partitions: int |
     """
     spark = keys.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    # Without an explicit count the range shuffle uses the session's shuffle
+    # partitions, and adaptive execution merges small neighbouring ranges, so a tiny
+    # key table does not become thousands of empty tasks; merged ranges stay in order.
+    ranged = keys.repartitionByRange(partitions, *order) if partitions else keys.repartitionByRange(*order)
     tagged = (
-        keys.repartitionByRange(n, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(1 << 33))

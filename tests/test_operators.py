@@ -351,3 +351,14 @@ def test_hot_key_results_stay_exact(spark):
     assert (audit.rows, audit.distinct_rows, audit.max_versions) == (9000, 9000, 3000)
     idx, k = encode.frequency_index(df.withColumn("s", F.col("k").cast("string")), "s", "i")
     assert k == 3001 and idx.where("s = '0'").select("i").distinct().collect()[0].i == 0.0
+
+
+def test_rank_rows_exact_when_adaptive_execution_merges_ranges(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(0, 700).select((F.col("id") * 13 % 700).alias("k")).repartition(5)
+        ranked = reshape.rank_rows(df, [F.col("k").asc()], "r")
+        assert ranked.where(F.col("r") != F.col("k")).count() == 0 and ranked.count() == 700
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
