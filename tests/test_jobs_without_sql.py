@@ -125,3 +125,17 @@ def test_drop_sparse_columns_writes_reduced_table(spark, sf001):
     table = spark.read.parquet(written[1])
     assert table.columns == kept
     assert table.count() == read_table(spark, sf001, "listings").count()
+
+
+def test_walk_score_enrichment_writes_table_and_report(spark, sf001):
+    from tessera.plans import walk
+    from tessera.sources import table_path
+    from tessera.sources.store import latest_version
+
+    out = walk.walk_score_enrichment(spark, sf001)
+    base = table_path(spark, "walk_score_enrichment", sf001)
+    report = spark.read.parquet(latest_version(spark, f"{base}/match_report")[1]).first()
+    n = out.count()
+    assert report.matched_rows + report.unmatched_rows == n
+    assert report.matched_rows == out.where("matched").count()
+    assert n >= read_table(spark, sf001, "listings").count()
