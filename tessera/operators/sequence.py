@@ -75,22 +75,39 @@ def gap_counts(df: DataFrame, date_col: str) -> DataFrame:
     )
 
 
-def previous_value(
-    df: DataFrame, col: str, order_by: list[str], out: str, partition_by: list[str] | None = None
+def previous_values(
+    df: DataFrame, cols: dict[str, str], order_by: list[str], partition_by: list[str] | None = None
 ) -> DataFrame:
-    """Add ``out``: the value of ``col`` in the preceding row in ``order_by`` order
-    (within ``partition_by`` when given); NULL for the first row.
-
-    With partitions this is a plain ``lag`` window. Over the whole table a window
-    would run in one task, so rows are instead numbered in order with the parallel
-    range numbering and joined to their predecessor's number (an equi-join on
-    position, shuffled like any other). ``order_by`` should be a total order;
-    rows that tie are ordered arbitrarily."""
+    """For each ``{source: out}`` pair add ``out``: the value of ``source`` in the
+    preceding row in ``order_by`` order (within the same ``partition_by`` key when
+    given); NULL for the first row.
+
+    A ``lag`` window would hold a whole key (or, without keys, the whole table) in one
+    task. Instead rows are numbered in (partition_by, order_by) order with the parallel
+    range numbering, which splits even a key holding a third of all rows over many
+    tasks, and each row is joined to the row numbered just before it when that row
+    has the same key (an equi-join on position). ``order_by`` should order the rows
+    of a key totally; rows that tie are ordered arbitrarily."""
     from tessera.operators.reshape import rank_rows
 
-    if partition_by:
-        w = Window.partitionBy(*partition_by).orderBy(*order_by)
-        return df.withColumn(out, F.lag(F.col(col), 1).over(w))
-    numbered = rank_rows(df, [F.col(c).asc() for c in order_by], "_seq")
-    prev = numbered.select((F.col("_seq") + 1).alias("_seq"), F.col(col).alias(out))
-    return numbered.join(prev, "_seq", "left").drop("_seq")
+    keys = list(partition_by or [])
+    order = [F.col(c).asc_nulls_first() for c in keys] + [F.col(c).asc() for c in order_by]
+    numbered = rank_rows(df, order, "_seq")
+    prev = numbered.select(
+        (F.col("_seq") + 1).alias("_seq"),
+        *[F.col(k).alias(f"_prev_key{i}") for i, k in enumerate(keys)],
+        *[F.col(c).alias(f"_prev_val{j}") for j, c in enumerate(cols)],
+    )
+    joined = numbered.join(prev, "_seq", "left")
+    same_key = F.lit(True)
+    for i, k in enumerate(keys):
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_prev_key{i}"))
+    joined = joined.withColumns({out: F.when(same_key, F.col(f"_prev_val{j}")) for j, out in enumerate(cols.values())})
+    return joined.drop("_seq", *[f"_prev_key{i}" for i in range(len(keys))], *[f"_prev_val{j}" for j in range(len(cols))])
+
+
+def previous_value(
+    df: DataFrame, col: str, order_by: list[str], out: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Add ``out``: the value of ``col`` in the preceding row (see ``previous_values``)."""
+    return previous_values(df, {col: out}, order_by, partition_by)

@@ -191,6 +191,26 @@ def city_year_median_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return med.select("city", F.col("list_year").cast("int"), F.col("rows").cast("bigint").alias("listings"), "median_list_price")
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repricing across a listing's versions: every distinct version with the list
+    price of the version before it (in modified_at order), the change and the whole
+    days since that version; NULL for a listing's first version."""
+    from tessera.operators import sequence
+
+    versions = _listings(spark, data_dir).select("listing_no", "modified_at", "list_price").distinct()
+    with_prev = sequence.previous_values(
+        versions, {"list_price": "previous_price", "modified_at": "_previous_at"}, ["modified_at"], ["listing_no"]
+    )
+    return with_prev.select(
+        "listing_no",
+        "modified_at",
+        "list_price",
+        "previous_price",
+        (F.col("list_price") - F.col("previous_price")).alias("price_change"),
+        F.datediff(F.to_date("modified_at"), F.to_date("_previous_at")).alias("days_since_previous"),
+    )
+
+
 # ---------------------------------------------------------------- derived features
 
 def lot_and_yard_size(spark: SparkSession, data_dir: str) -> DataFrame:
