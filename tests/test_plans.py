@@ -81,3 +81,9 @@ def test_report_lag_orders_distinct_dates_only(spark, sf001):
     plan = _plan(rates.report_gaps(spark, sf001))
     # the single-partition window only ever sees the per-date counts
     assert "partial_count" in plan
+
+
+def test_keyed_lag_has_no_per_key_window(spark, sf001):
+    plan = _plan(listings.listing_price_history(spark, sf001))
+    # rows are numbered by the range numbering and joined to their predecessor
+    assert "Window" not in plan and "Join" in plan
