@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.line_dedup import drop_repeated_passages
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import quality_scores
@@ -78,3 +79,9 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{tables_root(spark)}/tessera/token_files/{uuid.uuid4().hex}"
     write_token_files(_table(spark, data_dir, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=0)
     return read_token_files(spark, path, with_ids=False)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without later repeats of passages of 50 words or more."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs, grain=25)
