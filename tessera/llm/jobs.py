@@ -13,6 +13,7 @@ from tessera.llm.line_dedup import drop_repeated_passages
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import quality_scores
+from tessera.llm.sentencepiece_lattice import encode_documents
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.toxicity import toxicity_scores
 from tessera.sources.store import tables_root
@@ -85,3 +86,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without later repeats of passages of 50 words or more."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs, grain=25)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids."""
+    with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_documents(docs, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")

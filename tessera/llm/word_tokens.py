@@ -7,7 +7,7 @@ remembered; natural text repeats most of its words."""
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +21,55 @@ REMEMBERED = 1_000_000
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-class WordEncoder:
-    """Ids of texts by a tokenizer of the tokenizers library, given as its JSON text."""
+class KnownWords:
+    """Ids of words, with the ids of all words in one array."""
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+    def __init__(self) -> None:
+        self.slots: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
 
-    def _learn(self, words: list[str]) -> None:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def add(self, words: list[str], lists: list[Sequence[int]]) -> None:
+        """Remember words that are not known yet, each once."""
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        at, used = len(self.known), int(self.ends[len(self.known)])
+        at, used = len(self.slots), int(self.ends[len(self.slots)])
         ends = used + np.cumsum(sizes)
         while at + len(words) + 1 > len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        while ends[-1] > len(self.ids):
+        while used + sizes.sum() > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ends[at + 1 : at + 1 + len(words)] = ends
-        self.ids[used : ends[-1]] = np.fromiter((i for x in lists for i in x), np.uint32, int(sizes.sum()))
-        self.known.update(zip(words, range(at, at + len(words)), strict=True))
+        self.ids[used : used + sizes.sum()] = np.fromiter((i for x in lists for i in x), np.uint32, int(sizes.sum()))
+        self.slots.update(zip(words, range(at, at + len(words)), strict=True))
+
+    def spell(self, coded: pa.DictionaryArray, distinct: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a row of words, and how many ids come before each word (with one
+        more entry at the end)."""
+        slot = np.fromiter((self.slots[w] for w in distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        sizes = self.ends[slot + 1] - self.ends[slot]
+        ends = np.append(0, np.cumsum(sizes))
+        return self.ids[np.repeat(self.ends[slot] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+def words_at(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Cut bytes into words before every true entry of ``begins``: where they start, and
+    the words with their distinct values."""
+    starts = np.flatnonzero(begins)
+    offsets = pa.py_buffer(np.append(starts, len(data)))
+    words = pa.LargeStringArray.from_buffers(len(starts), offsets, pa.py_buffer(np.ascontiguousarray(data)))
+    return starts, words.dictionary_encode()
+
+
+class WordEncoder:
+    """Ids of texts by a tokenizer of the tokenizers library, given as its JSON text."""
+
+    def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.known = KnownWords()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids begin and end."""
@@ -60,21 +81,14 @@ class WordEncoder:
         begins[bounds[1:][bounds[1:] > 0] - 1] = False
         begins[bounds] = True
         begins[-1] = False
-        starts = np.flatnonzero(begins)
-        offsets = pa.py_buffer(np.append(starts, len(data)))
-        words = pa.LargeStringArray.from_buffers(len(starts), offsets, pa.py_buffer(np.ascontiguousarray(data)))
-        coded = words.dictionary_encode()
+        starts, coded = words_at(data, begins[:-1])
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        known = self.known
-        if new := [w for w in distinct if w not in known]:
-            self._learn(new)
-        slot = np.fromiter((known[w] for w in distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        sizes = self.ends[slot + 1] - self.ends[slot]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.ends[slot] - ends + sizes, sizes) + np.arange(ends[-1])]
-        return ids, np.append(0, ends)[np.searchsorted(starts, bounds)]
+        if len(self.known.slots) > REMEMBERED:
+            self.known = KnownWords()
+        if new := [w for w in distinct if w not in self.known.slots]:
+            self.known.add(new, [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+        ids, ends = self.known.spell(coded, distinct)
+        return ids, ends[np.searchsorted(starts, bounds)]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
