@@ -13,6 +13,7 @@ from tessera.llm.line_dedup import drop_repeated_passages
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import quality_scores
+from tessera.llm.search import search
 from tessera.llm.sentencepiece_lattice import encode_documents
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.toxicity import toxicity_scores
@@ -94,3 +95,11 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         model = file.read()
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return encode_documents(docs, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match best for every twentieth document, whose whole text
+    is the query; it finds itself among them."""
+    docs = _table(spark, data_dir, "documents")
+    queries = docs.where("doc_id % 20 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search(docs, queries, k=10)
