@@ -1,8 +1,9 @@
 """Token ids of whole texts, encoded word by word.
 
-The tokenizers in use never join characters across a space that a word follows, so a
-text's ids are those of its words in a row. Each distinct word is encoded once and
-remembered; natural text repeats most of its words."""
+The tokenizers in use never join characters across a space that a word follows, around a
+single line end, or between a letter and a punctuation mark after it, so a text's ids are
+those of its parts in a row. Each distinct part is encoded once and remembered; natural
+text repeats most of them."""
 
 from __future__ import annotations
 
@@ -13,12 +14,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from tessera.llm.textbatch import utf8
+from tessera.llm.textbatch import lower_ascii, utf8
 
 #: Words remembered by a worker at most (about 150 bytes each); then it starts afresh.
 REMEMBERED = 1_000_000
 #: First bytes of white space in UTF-8. A space before one of them is no boundary.
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.isin(np.arange(256), [ord(c) for c in "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+_MARK = np.isin(np.arange(256), [ord(c) for c in ',.!?;:|*$#&%()"'])
+
+
+def part_begins(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a part begins at each byte. Only sure boundaries count, as a longer part
+    has the same ids."""
+    letter = _LETTER[data]
+    latin = np.flatnonzero(data[:-1] == 0xC3) + 1
+    letter[latin] = (data[latin] != 0x97) & (data[latin] != 0xB7)  # the signs for times and divided by
+    visible = letter | (data > 32) & (data < 127)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[: len(data) - 1] = (data[:-1] == 32) & ~WHITE[data[1:]]
+    begins[1 : len(data)] |= letter[:-1] & _MARK[data[1:]]
+    # The last byte of a text has no successor in it.
+    begins[bounds[1:][bounds[1:] > 0] - 1] &= data[bounds[1:][bounds[1:] > 0] - 1] != 32
+    line = np.flatnonzero((data[1:-1] == 10) & visible[:-2] & ~WHITE[data[2:]]) + 1
+    line = line[~np.isin(line + 1, bounds)]
+    begins[line] = begins[line + 1] = True
+    begins[bounds] = True
+    return begins[:-1]
 
 
 class KnownWords:
@@ -70,18 +92,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known = KnownWords()
+        #: The tokenizer itself ignores case, so words that differ in it share an entry.
+        self.folds = '"Lowercase"' in definition
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids begin and end."""
         data, bounds = utf8(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        begins = np.zeros(len(data) + 1, bool)
-        begins[: len(data) - 1] = (data[:-1] == 32) & ~WHITE[data[1:]]
-        begins[bounds[1:][bounds[1:] > 0] - 1] = False
-        begins[bounds] = True
-        begins[-1] = False
-        starts, coded = words_at(data, begins[:-1])
+        if self.folds:
+            data = lower_ascii(data)
+        starts, coded = words_at(data, part_begins(data, bounds))
         distinct = coded.dictionary.to_pylist()
         if len(self.known.slots) > REMEMBERED:
             self.known = KnownWords()
