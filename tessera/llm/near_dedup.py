@@ -8,8 +8,8 @@ candidates, and the exact Jaccard similarity of the full sets decides.
 
 Texts with equal shingle sets are one class from the start, so copies cost nothing
 later. In lists of more than ``SHORT_LIST`` classes, all are first compared with two of
-them only; after linked texts are merged, whatever is still apart in such a list is
-compared in full, in blocks. At a similarity of exactly 0.8, two sets share no list with
+them only; after linked texts are merged, those that are still apart in such a list and
+may be linked are compared in full, in blocks. At a similarity of exactly 0.8, two sets share no list with
 a probability below 1 in 10,000, less above that, and never if their union has up to
 INDEXED shingles."""
 
@@ -134,9 +134,9 @@ def _sizes_allow(threshold: float) -> Column:
     return F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(threshold - 1e-9)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets overlap by ``percent`` of their
-    union or more, in whole-number arithmetic. ``docs`` has one text for each node."""
+def full_sets(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(node, shingles) with the whole shingle set of each of the distinct ``nodes``.
+    ``docs`` has one text for each node."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,13 +144,20 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
                 sets = [s.tobytes() for s in shingle_sets(part.column(1), words)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["node", "shingles"])
 
+    wanted = docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id").select("doc_id", "text")
+    return stage(wanted.mapInArrow(full, "node long, shingles binary"), "shingles")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets overlap by ``percent`` of their
+    union or more, in whole-number arithmetic."""
+
     @F.pandas_udf("long")
     def common(a: pd.Series, b: pd.Series) -> pd.Series:
         read = lambda x: np.frombuffer(x, np.uint64)
         return pd.Series([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b, strict=True)])
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stage(docs.join(nodes, "doc_id").select("doc_id", "text").mapInArrow(full, "node long, shingles binary"), "shingles")
+    sets = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), docs, words)
     side = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
     total = (F.length("set_a") + F.length("set_b")) / 8
     return (
@@ -162,38 +169,78 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     )
 
 
-def _apart(lists: DataFrame, roots: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs of classes that share a long list but are in different components.
+class _Groups:
+    """Disjoint groups of the places 0, 1, ... that start with equal ``labels``."""
+
+    def __init__(self, labels: np.ndarray):
+        self.of = np.unique(labels, return_inverse=True)[1]
 
-    Each list is cut into blocks of about BLOCK classes, and every two blocks are
-    compared in a task of their own."""
-    root = F.coalesce("root", "node")
-    placed = lists.join(roots, "node", "left").withColumn("root", root)
-    open_lists = placed.groupBy("key").agg(
-        F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")
-    ).where("low < high")
-    cut = placed.join(open_lists, "key").withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    def join(self, a: int, b: int) -> bool:
+        """Join the groups of two places; false if they are one already."""
+        if self.of[a] == self.of[b]:
+            return False
+        self.of[self.of == self.of[b]] = self.of[a]
+        return True
+
+
+def _block_pairs(rows: DataFrame, group: str, sizes: DataFrame) -> DataFrame:
+    """``rows`` for every two blocks (i, j) of their group, with their own block in
+    ``own``. ``sizes`` has the number of rows of each group that is wanted."""
+    cut = rows.join(sizes, group).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
     cut = cut.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cut = cut.join(classes.select("node", "sketch"), "node").select(
-        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root", "sketch"
-    )
+    return cut.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("size", "blocks", "other")
+
+
+def _suspects(lists: DataFrame, roots: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """Classes that share a long list with a class of another component that they may be
+    linked with, as pairs (a, b) that tie all of them together."""
+    placed = lists.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+    blocks = _block_pairs(placed, "key", sizes.where("low < high").select("key", "size"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        i, j = group["i"].iat[0], group["j"].iat[0]
-        left, right = group[group["own"] == i], group[group["own"] == j]
-        low, node, origin = _matrix(right["sketch"]), right["node"].to_numpy(), right["root"].to_numpy()
-        found = []
-        for at, of, mine in zip(left["node"], left["root"], _matrix(left["sketch"]), strict=True):
-            other = np.flatnonzero((origin != of) & ((node > at) | (i != j)))
+        low, node, root, own = _matrix(group["sketch"]), *(group[c].to_numpy() for c in ("node", "root", "own"))
+        right, tied, found = np.flatnonzero(own == group["j"].iat[0]), _Groups(node), []
+        for at in np.flatnonzero(own == group["i"].iat[0]):
+            other = right[(root[right] != root[at]) & (tied.of[right] != tied.of[at])]
             # Most pairs share almost no value: count common ones before estimating.
-            other = other[np.isin(low[other, :INDEXED], mine).sum(axis=1) >= 2] if len(other) else other
-            if len(other):
-                ok = estimate(np.broadcast_to(mine, (len(other), SKETCH)), low[other]) >= threshold - MARGIN
-                found += [(min(at, x), max(at, x)) for x in node[other[ok]]]
+            other = other[np.isin(low[other, :INDEXED], low[at]).sum(axis=1) >= 2]
+            likely = estimate(np.broadcast_to(low[at], (len(other), SKETCH)), low[other]) >= threshold - MARGIN
+            found += [(node[at], node[x]) for x in other[likely] if tied.join(at, x)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    columns = blocks.join(classes.select("node", "sketch"), "node").select("key", "i", "j", "own", "node", "root", "sketch")
+    return columns.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+
+
+def _missing_links(suspects: DataFrame, roots: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Confirmed links between components, as few as join all that belong together. All
+    full sets of a group of suspects are compared, block by block."""
+    groups = stage(connected_components(suspects).withColumnRenamed("root", "suspects"), "suspects")
+    placed = groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    blocks = _block_pairs(placed, "suspects", groups.groupBy("suspects").agg(F.count("*").alias("size")))
+
+    def link(group: pd.DataFrame) -> pd.DataFrame:
+        node, own = group["node"].to_numpy(), group["own"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+        size = np.array([len(x) for x in sets])
+        begins = np.append(0, np.cumsum(size))
+        number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        right, joined, found = np.flatnonzero(own == group["j"].iat[0]), _Groups(group["root"].to_numpy()), []
+        for at in np.flatnonzero(own == group["i"].iat[0]):
+            if (joined.of[right] == joined.of[at]).all():
+                continue
+            mine = np.zeros(int(number.max()) + 1, np.int32)
+            mine[number[begins[at] : begins[at + 1]]] = 1
+            both = np.add.reduceat(mine[number], begins[:-1])
+            close = both * 100 >= (size + size[at] - both) * percent
+            found += [(node[at], node[x]) for x in right[close[right]] if joined.join(at, x)]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return cut.groupBy("key", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+    columns = blocks.join(full_sets(groups.select("node"), docs, words), "node")
+    columns = columns.select("suspects", "i", "j", "own", "node", "root", "shingles")
+    return columns.groupBy("suspects", "i", "j").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -234,9 +281,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = stage(confirmed(stage(_likely(pairs, classes, threshold), "pairs"), texts, words, percent), "confirmed")
     roots = connected_components(links)
     long_lists = lists.where(F.col("size") > SHORT_LIST).select("key", "node")
-    rest = stage(_apart(long_lists, roots, classes, threshold), "pairs")
-    if not rest.isEmpty():
-        links = links.union(stage(confirmed(rest, texts, words, percent), "confirmed"))
+    suspects = stage(_suspects(long_lists, roots, classes, threshold), "pairs")
+    if not suspects.isEmpty():
+        links = links.union(stage(_missing_links(suspects, roots, texts, words, percent), "confirmed"))
         roots = connected_components(links)
     member = classes.select("set_id", "node").join(roots, "node", "left").select("set_id", F.coalesce("root", "node").alias("root"))
     return sketched.join(member, "set_id", "left").select(
