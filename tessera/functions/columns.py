@@ -25,6 +25,12 @@ def parse_iso_date(c) -> Column:
     return F.when(day != "", F.try_to_date(day, "yyyy-MM-dd"))
 
 
+def parse_plain_date(c) -> Column:
+    """Date from text that reads ``yyyy-MM-dd`` after trimming, and nothing more."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def numeric_text(c) -> Column:
     """A number read from trimmed text; text that is not a plain decimal gives NULL
     (so markers such as ``NA``, ``NaN`` or ``Infinity`` never match anything)."""
@@ -61,6 +67,8 @@ def row_fingerprint(*cols) -> Column:
     Two independent 64-bit hashes make accidental collisions negligible even over
     trillions of rows, while keeping state and shuffle keys to 16 bytes per row."""
     cs = [_col(c) for c in cols]
+    # Hashes skip NULLs; a flag for each column keeps (1, NULL, 5) apart from (1, 5, NULL).
+    cs += [c.isNull() for c in cs]
     return F.struct(
         F.xxhash64(*cs).alias("h1"),
         F.xxhash64(F.lit("tessera-row"), *cs).alias("h2"),

@@ -98,8 +98,10 @@ def percent_scale(df: DataFrame, col: str, out: str, round_first: bool = False)
     stats = df.select(F.min(_present(df, col)).alias("lo"), F.max(_present(df, col)).alias("hi"))
     lo = stats.select("lo").scalar().cast("double")
     hi = stats.select("hi").scalar().cast("double")
-    frac = F.when(hi > lo, (_present(df, col).cast("double") - lo) / (hi - lo))
-    value = F.round(frac) * 100.0 if round_first else F.round(frac * 100.0)
+    above = _present(df, col).cast("double") - lo
+    # Multiplied before dividing: 29 of 200 is 14.5 only in this order.
+    value = F.round(above / (hi - lo)) * 100.0 if round_first else F.round(above * 100.0 / (hi - lo))
+    value = F.when(hi > lo, value)
     _no_case_collision(df, [out])
     return df.withColumn(out, value.cast("double"))
 

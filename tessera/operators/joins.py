@@ -126,13 +126,21 @@ def audit_join_matches(listings: DataFrame, walk: DataFrame, digits: int = 5) ->
     keyed = listings.select(F.inline(choices))
     joined = keyed.join(walk_counts, ["_j_lat", "_j_lon"], "left")
     matched = F.coalesce(F.col("n_walk"), F.lit(0)) > 0
-    return joined.groupBy("key_choice").agg(
-        F.count(F.lit(1)).alias("listing_rows"),
-        F.count_if(matched).alias("matched"),
-        F.count_if(~matched).alias("unmatched"),
-        F.count_if(matched & (F.col("n_scored") == 0)).alias("null_score"),
-        F.sum(F.greatest(F.coalesce(F.col("n_walk"), F.lit(0)), F.lit(1))).cast("bigint").alias("output_rows"),
-    )
+    rows = F.greatest(F.coalesce(F.col("n_walk"), F.lit(0)), F.lit(1))
+
+    def counts(choice: str) -> Column:
+        mine = F.col("key_choice") == choice
+        return F.struct(
+            F.lit(choice).alias("key_choice"),
+            F.count_if(mine).alias("listing_rows"),
+            F.count_if(mine & matched).alias("matched"),
+            F.count_if(mine & ~matched).alias("unmatched"),
+            F.count_if(mine & matched & (F.col("n_scored") == 0)).alias("null_score"),
+            F.coalesce(F.sum(F.when(mine, rows)), F.lit(0)).cast("bigint").alias("output_rows"),
+        )
+
+    # One aggregate without groups, so an empty table has a row for each choice too.
+    return joined.agg(F.array(counts("rounded"), counts("unrounded")).alias("choices")).select(F.inline("choices"))
 
 
 def audit_join_fanout(listings: DataFrame, walk: DataFrame, digits: int = 5) -> DataFrame:

@@ -25,7 +25,10 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 def delay_micros():
     """Microseconds from ``rated_at`` to ``loaded_at``, on wall-clock values (no time
     zone, so daylight-saving shifts never distort it)."""
-    return F.timestamp_diff("MICROSECOND", F.col("rated_at"), F.col("loaded_at"))
+    gap = F.col("loaded_at") - F.col("rated_at")
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    minutes = (part("DAY") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes.cast("long") * 60_000_000 + (part("SECOND") * 1_000_000).cast("long")
 
 
 def late_flag(hours: float = 48.0):

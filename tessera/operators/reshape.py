@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from tessera.sources.store import ensure_checkpoint_dir
 
-# Id tables up to this many rows are broadcast to the rows they label; larger ones are
-# joined with a shuffle on the key.
-BROADCAST_ID_ROWS = 2_000_000
-
 
 def wide_to_long(df: DataFrame, id_cols: list[str], value_cols: list[str], var_out: str, value_out: str) -> DataFrame:
     """One row per id and non-NULL cell of ``value_cols`` (an UNPIVOT): ``var_out``
@@ -70,9 +66,5 @@ def dense_ids(df: DataFrame, col: str, out: str, descending_counts: bool = False
 
 
 def attach_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """Inner-join an id table to the rows it labels. The id table (a checkpoint, so
-    its exact size is known cheaply) is broadcast when it is at most
-    ``BROADCAST_ID_ROWS`` rows, otherwise both sides are shuffled on the key."""
-    n = ids.count()
-    side = F.broadcast(ids) if n <= BROADCAST_ID_ROWS else ids
-    return df.join(side, key, "inner")
+    """Inner-join an id table to the rows it labels."""
+    return df.join(ids, key, "inner")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,10 @@ LISTING_COLUMNS = [f.name for f in SCHEMAS["listings"].fields]
 
 
 def listing_rejection(df: DataFrame) -> DataFrame:
-    """Parse the list date and name the first validation rule a row fails, checked in
-    the order list_date, list_price, days_on_market (NULL when the row is valid)."""
-    df = df.withColumn("list_date", parse_iso_date("list_date"))
+    """Name the first validation rule a row fails, checked in the order list_date,
+    list_price, days_on_market (NULL when the row is valid). The row stays as it came."""
     reason = (
-        F.when(F.col("list_date").isNull(), F.lit("list_date"))
+        F.when(parse_iso_date("list_date").isNull(), F.lit("list_date"))
         .when(~F.coalesce(F.col("list_price") > 0, F.lit(False)), F.lit("list_price"))
         .when(F.col("days_on_market") < 0, F.lit("days_on_market"))
     )
@@ -34,16 +35,19 @@ def listing_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The written version carries a fingerprint of the input files, so a rerun over the
     same input finds it and leaves the table as it is."""
     source = table_file(data_dir, "listings")
-    token = input_fingerprint(spark, source)
+    stamp = input_fingerprint(spark, source)
+    # A new name for each attempt: one that broke off leaves a folder behind.
+    token = f"{stamp}-{uuid.uuid4().hex[:8]}"
     base = table_path(spark, "listing_feed", data_dir)
     clean_path, quarantine_path = f"{base}/clean", f"{base}/quarantine"
 
     latest = latest_version(spark, clean_path)
-    if latest is None or version_token(latest[1]) != token:
+    if latest is None or version_token(latest[1]).split("-")[0] != stamp:
         checked = listing_rejection(read_table(spark, data_dir, "listings"))
         quarantine = checked.where(F.col("rejected_by").isNotNull()).distinct()
         write_version(quarantine, quarantine_path, token=token)
-        valid = checked.where(F.col("rejected_by").isNull()).drop("rejected_by").distinct()
+        valid = checked.where(F.col("rejected_by").isNull()).drop("rejected_by")
+        valid = valid.withColumn("list_date", parse_iso_date("list_date")).distinct()
         valid = valid.withColumn("list_year", F.year("list_date"))
         write_version(valid, clean_path, partition_by=["list_year"], token=token)
         latest = latest_version(spark, clean_path)

@@ -332,8 +332,8 @@ def listing_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-ready listing feature table, one row per listing row: areas, value
-    ratios, list date and weekday flags, the city's prior-year median price, garage tag
-    indicators, bedroom bucket and school district index and one-hot vector."""
+    ratios, list date and weekday flags, the city's prior-year median price, garage tags
+    with hashed feature numbers, bedroom bucket and school district index and one-hot vector."""
     from tessera.plans.walk import attach_prior_year_median
 
     df = _listings(spark, data_dir)
@@ -342,7 +342,7 @@ def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     df = features.ratio_features(df, VALUE_RATIOS)
     df = weekday_flags(df)
     df = attach_prior_year_median(df, read_table(spark, data_dir, "median_prices"), F.col("list_date"))
-    df = encode.multi_hot_wide(df, "garage_description", "garage_")
+    df = encode.hashed_tags(df, "garage_description", "garage_tags")
     df = encode.bucketize(df, "bedrooms", BEDROOM_SPLITS, "bedroom_bucket")
     df, k = encode.frequency_index(df, "school_district", "school_index")
     return df.withColumn("school_vec", encode.one_hot(F.col("school_index"), k))

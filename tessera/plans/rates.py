@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import parse_iso_date
+from tessera.functions.columns import parse_plain_date
 from tessera.operators import sequence
 from tessera.sources import read_table
 
 
 def _dated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "rate_reports")
-    return df.withColumn("report_date", parse_iso_date("report_date")).where(F.col("report_date").isNotNull())
+    return df.withColumn("report_date", parse_plain_date("report_date")).where(F.col("report_date").isNotNull())
 
 
 def previous_report_date(spark: SparkSession, data_dir: str) -> DataFrame:

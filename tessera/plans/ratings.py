@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import is_valid_rating
 from tessera.operators import clean, reshape
-from tessera.operators.ratings import clean_ratings, delay_hours, late_flag
+from tessera.operators.ratings import clean_ratings, delay_hours, late_flag, valid_ratings
 from tessera.sources import read_table, table_path, write_version
 
 # A movie's genre list uses this marker when it has no genre.
 NO_GENRES = "(no genres listed)"
+# Apps that ratings come from.
+SOURCES = ["web", "ios", "android", "import", "tv"]
 # Ratings made on or after this date form the time hold-out.
 HOLDOUT_START = "2019-01-01"
 
@@ -82,7 +84,22 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("rows"), F.hll_sketch_agg("user_id", HLL_LG_K).alias("_sk")
     )
-    return agg.select("movie_id", F.col("rows").cast("bigint"), F.hll_sketch_estimate("_sk").cast("bigint").alias("raters"))
+    found = agg.select("movie_id", F.col("rows").cast("bigint"), F.hll_sketch_estimate("_sk").cast("bigint").alias("_about"))
+    # Few raters are counted exactly; the margin is many times the estimate's error.
+    few = found.where(F.col("_about") < 120).select("movie_id")
+    exact = ratings.join(few, "movie_id", "left_semi").groupBy("movie_id").agg(F.count_distinct("user_id").alias("_exact"))
+    return found.join(exact, "movie_id", "left").select("movie_id", "rows", F.coalesce("_exact", "_about").alias("raters"))
+
+
+def ratings_by_year_and_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid rating rows per calendar year, with one column per source app.
+    Unknown and missing sources count under ``other``, so the columns add up."""
+    rows = valid_ratings(read_table(spark, data_dir, "ratings")).distinct()
+    source = F.when(F.col("source").isin(SOURCES), F.col("source")).otherwise(F.lit("other"))
+    counts = rows.groupBy(F.year("rated_at").alias("year"), source.alias("source")).count()
+    names = [*SOURCES, "other"]
+    wide = clean.fill_nulls(reshape.pivot_values(counts, "year", "source", "count", names), 0, names)
+    return wide.withColumn("ratings", sum((F.col(n) for n in names), F.lit(0).cast("bigint")))
 
 
 def popular_movies_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import diff
+from tessera.functions import parse_iso_date
 from tessera.operators.upsert import upsert
 from tessera.plans import feeds
-from tessera.sources import read_table
+from tessera.sources import read_table, table_path
 from tessera.sources.store import latest_version, read_all_versions
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import feeds as stream_feeds
@@ -44,8 +45,12 @@ def test_listing_ingest_law_and_rerun(spark, sf001):
     out = feeds.listing_feed_ingest(spark, sf001)
     raw = read_table(spark, sf001, "listings")
     checked = feeds.listing_rejection(raw)
-    quarantined = checked.where(F.col("rejected_by").isNotNull()).drop("rejected_by").distinct().count()
-    assert out.count() + quarantined == checked.drop("rejected_by").distinct().count()
+    rejected = checked.where(F.col("rejected_by").isNotNull()).distinct()
+    valid = checked.where(F.col("rejected_by").isNull()).drop("rejected_by")
+    assert out.count() == valid.withColumn("list_date", parse_iso_date("list_date")).distinct().count()
+    quarantine = latest_version(spark, f"{table_path(spark, 'listing_feed', sf001)}/quarantine")[1]
+    a, b = diff(_rows(spark.read.parquet(quarantine)), _rows(rejected))
+    assert not a and not b and rejected.where("list_date = 'unknown'").count() > 0
     assert out.where(F.col("list_date").isNull() | (F.col("list_price") <= 0) | (F.col("days_on_market") < 0)).count() == 0
     again = feeds.listing_feed_ingest(spark, sf001)
     a, b = diff(_rows(out), _rows(again))

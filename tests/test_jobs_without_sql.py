@@ -106,7 +106,7 @@ def test_listing_features_one_row_per_listing_row(spark, sf001):
     for c in ["lot_size_sqft", "yard_size", "total_sqft", "baths_per_1000_sqft", "assessed_to_list", "weekday",
               "listed_on_weekend", "median_home_value", "bedroom_bucket", "school_index", "school_vec"]:
         assert c in out.columns
-    assert any(c.startswith("garage_attached") for c in out.columns)
+    assert {"garage_tags", "garage_tags_slots"} <= set(out.columns)
 
 
 def test_top_rank_helpers_order(spark, sf001):

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import coordinate_key, is_valid_rating, numeric_text, parse_iso_date
+from tessera.functions.columns import row_fingerprint
 from tessera.operators import clean, encode, features, joins, profile, reshape, sequence
+from tessera.operators import ratings as rating_ops
 from tessera.operators.dedup import latest_per_key, version_audit
 from tessera.operators.recommend import rmse
 
@@ -171,12 +173,13 @@ def test_explode_tags_positions_and_empties(spark):
     assert got == [(1, 0, "p"), (1, 1, "q"), (3, 0, ""), (4, 0, "p"), (4, 1, "p"), (5, 0, "a,b")]
 
 
-def test_multi_hot_long_and_wide(spark):
+def test_multi_hot_long_and_hashed(spark):
     df = spark.createDataFrame([(1, "p, q"), (2, None), (3, "p, p"), (4, "")], "k int, g string")
     long = sorted((r.k, r.tag, r.has_tag) for r in encode.multi_hot_long(df, "g", ["k"]).collect())
     assert long == [(1, "p", 1), (1, "q", 1), (2, "p", 0), (2, "q", 0), (3, "p", 1), (3, "q", 0), (4, "p", 0), (4, "q", 0)]
-    wide = encode.multi_hot_wide(df, "g", "t_").orderBy("k").collect()
-    assert [(r.t_p, r.t_q) for r in wide] == [(1, 1), (0, 0), (1, 0), (0, 0)]
+    rows = encode.hashed_tags(df, "g", "tags").orderBy("k").collect()
+    assert [r.tags for r in rows] == [["p", "q"], [], ["p"], []]
+    assert rows[0].tags_slots[0] == rows[2].tags_slots[0] != rows[0].tags_slots[1]
 
 
 def test_bucketize_splits_null_and_errors(spark):
@@ -362,3 +365,39 @@ def test_rank_rows_exact_when_adaptive_execution_merges_ranges(spark):
         assert ranked.where(F.col("r") != F.col("k")).count() == 0 and ranked.count() == 700
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_percent_multiplies_before_dividing(spark):
+    df = spark.createDataFrame([(0,), (29,), (200,)], "d int")
+    assert [r.p for r in features.percent_scale(df, "d", "p").collect()] == [0.0, 15.0, 100.0]
+
+
+def test_delay_ignores_the_session_time_zone(spark):
+    sql = "select timestamp_ntz'2019-03-10 02:30:00' rated_at, timestamp_ntz'2019-03-10 12:00:00.5' loaded_at"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert spark.sql(sql).select(rating_ops.delay_micros().alias("m")).first().m == 34_200_500_000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_match_audit_of_no_listings(spark):
+    none = spark.createDataFrame([], "latitude double, longitude double")
+    walk = spark.createDataFrame([("1.0", "2.0", 5)], "latitude string, longitude string, walk_score int")
+    rows = joins.audit_join_matches(none, walk).collect()
+    assert sorted(tuple(r) for r in rows) == [("rounded", 0, 0, 0, 0, 0), ("unrounded", 0, 0, 0, 0, 0)]
+
+
+def test_fingerprints_tell_null_positions_apart(spark):
+    df = spark.createDataFrame([(1, None, 5), (1, 5, None)], "a int, b int, c int")
+    assert df.select(row_fingerprint("a", "b", "c").alias("f")).distinct().count() == 2
+
+
+def test_frequency_index_without_self_join_resolution(spark):
+    spark.conf.set("spark.sql.selfJoinAutoResolveAmbiguity", "false")
+    try:
+        df = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "s string")
+        assert encode.frequency_index(df, "s", "i")[0].count() == 4
+    finally:
+        spark.conf.unset("spark.sql.selfJoinAutoResolveAmbiguity")

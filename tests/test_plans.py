@@ -67,7 +67,8 @@ def test_statistics_are_scalar_subqueries_not_joins(spark, sf001):
 
 def test_approximate_distinct_uses_sketches(spark, sf001):
     plan = _plan(ratings.approx_distinct_raters(spark, sf001))
-    assert "hll_sketch_agg" in plan and "count(distinct" not in plan.lower()
+    # Distinct users are listed only for movies whose sketch shows few of them.
+    assert "hll_sketch_agg" in plan and "LeftSemi" in plan
 
 
 def test_density_grid_is_generated_not_joined(spark, sf001):
