@@ -32,6 +32,8 @@ FEATURE_BITS = 20
 STEMS = (4, 5, 6)
 #: Labelled documents of each label that a fit uses at most.
 SAMPLE = 4000
+#: Texts whose features a fit holds at a time.
+FIT_TEXTS = 200
 
 _WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _STOP = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
@@ -94,19 +96,15 @@ class ToxicityModel:
         self.bias = float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
         if len(set(labels)) < 2:
             return self
-        rows, sentence, first = features(texts)
-        self._start(rows, np.searchsorted(first, sentence, "right") - 1, label)
+        self._start(texts, label)
         swapped = features(pa.array([NEUTRAL, *terms]))[0]
-        is_term = np.isin(rows[:, -1], swapped[1:, -1])
+        rows, sentence, first = self._words_that_matter(texts, swapped[1:, -1])
         rng = np.random.default_rng(0)
-        original = rows[is_term]
+        original = rows[np.isin(rows[:, -1], swapped[1:, -1])]
         # Swapping one word of a sentence changes its sum by the two words' difference.
         other = swapped[np.where(rng.random(len(original)) < 0.5, 0, rng.integers(0, len(swapped), len(original)))]
         active = self.weights != 0
         active[original] = True
-        # Words without such a feature never change a sum.
-        matters = active[rows].any(axis=1)
-        rows, sentence = rows[matters], sentence[matters]
         by_sentence = np.searchsorted(sentence, np.arange(first[-1] + 1))
         self.bias = -3.0
         squares = np.full(len(self.weights), 1e-6, np.float32)
@@ -127,18 +125,35 @@ class ToxicityModel:
             self.bias += rate * float(miss.mean())
         return self
 
-    def _start(self, rows: np.ndarray, text_of: np.ndarray, label: np.ndarray) -> None:
+    def _start(self, texts: pa.Array, label: np.ndarray) -> None:
         """Begin with the log odds of features that clearly go with one label; the rest,
         most words of a corpus, stay at zero for good."""
-        pairs = np.unique((text_of[:, None] << FEATURE_BITS | rows).ravel())
-        feature, toxic = pairs & ((1 << FEATURE_BITS) - 1), label[pairs >> FEATURE_BITS]
-        total = np.bincount(feature, minlength=len(self.weights))
-        positive = np.bincount(feature, toxic, len(self.weights))
+        total, positive = np.zeros((2, len(self.weights)))
+        for at in range(0, len(texts), FIT_TEXTS):
+            rows, sentence, first = features(texts[at : at + FIT_TEXTS])
+            text_of = np.searchsorted(first, sentence, "right") - 1
+            pairs = np.unique((text_of[:, None] << FEATURE_BITS | rows).ravel())
+            feature, toxic = pairs & ((1 << FEATURE_BITS) - 1), label[at + (pairs >> FEATURE_BITS)]
+            total += np.bincount(feature, minlength=len(total))
+            positive += np.bincount(feature, toxic, len(total))
         share = label.mean()
         strength = (positive - total * share) / np.sqrt(total * share * (1 - share) + 1e-9)
         odds = np.log((positive + 0.5) / (total - positive + 0.5)) - np.log(share / (1 - share))
         self.weights = np.where((total >= 3) & (strength > 2.5), odds / len(STEMS), 0).astype(np.float32)
 
+    def _words_that_matter(self, texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``features`` of all texts without the words that have neither a weight nor a
+        group's name, as those never change a sum."""
+        rows, sentences, firsts, before = [], [], [np.zeros(1, np.int64)], 0
+        for at in range(0, len(texts), FIT_TEXTS):
+            row, sentence, first = features(texts[at : at + FIT_TEXTS])
+            matters = (self.weights[row] != 0).any(axis=1) | np.isin(row[:, -1], terms)
+            rows.append(row[matters])
+            sentences.append(sentence[matters] + before)
+            firsts.append(first[1:] + before)
+            before += int(first[-1])
+        return np.concatenate(rows), np.concatenate(sentences), np.concatenate(firsts)
+
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """``docs`` with one more column, toxicity, from 0 to 1.
