@@ -20,31 +20,35 @@ def pivot_values(df: DataFrame, key: str, category: str, value: str, values: lis
     return df.groupBy(key).pivot(category, values).agg(F.max(value))
 
 
-def rank_rows(keys: DataFrame, order: list[Column], out: str, partitions: int | None = None) -> DataFrame:
-    """Add ``out``: the 0-based position of each row of ``keys`` in ``order`` order.
+def range_parts(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """``df`` cut into ranges of ``order``: ``_part`` numbers the ranges in order and
+    ``_pos`` numbers the rows of a range, from 0. Rows that tie share a range.
 
-    Rows that tie in ``order`` get consecutive positions in arbitrary order. ``out``
-    must not be ``_part`` or ``_pos``.
-    The rows are range-partitioned on ``order`` and sorted within each partition; each
-    row's position inside its partition plus the sizes of all earlier partitions is its
-    global position. The partitioned table is checkpointed first so the range bounds
-    (drawn from a sample) are fixed for both the size count and the numbering. The
-    result is the same whatever partitioning or bounds were used; only one small
-    table of partition sizes reaches the driver.
-    """
-    spark = keys.sparkSession
-    ensure_checkpoint_dir(spark)
+    The result is checkpointed, so the range bounds (drawn from a sample) stay fixed for
+    all that is computed from it. A key with many rows spreads over many ranges."""
+    ensure_checkpoint_dir(df.sparkSession)
     # Without an explicit count the range shuffle uses the session's shuffle
     # partitions, and adaptive execution merges small neighbouring ranges, so a tiny
     # key table does not become thousands of empty tasks; merged ranges stay in order.
-    ranged = keys.repartitionByRange(partitions, *order) if partitions else keys.repartitionByRange(*order)
-    tagged = (
-        ranged
-        .sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return (
+        ranged.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(1 << 33))
         .checkpoint(eager=True)
     )
+
+
+def rank_rows(keys: DataFrame, order: list[Column], out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the 0-based position of each row of ``keys`` in ``order`` order.
+
+    Rows that tie in ``order`` get consecutive positions in arbitrary order. ``out``
+    must not be ``_part`` or ``_pos``.
+    Each row's position inside its range plus the sizes of all earlier ranges is its
+    global position. The result is the same whatever partitioning or bounds were used;
+    only one small table of range sizes reaches the driver.
+    """
+    tagged = range_parts(keys, order, partitions)
     sizes = {r["_part"]: r["c"] for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("c")).collect()}
     parts = max(sizes) + 1 if sizes else 0
     offsets, running = [], 0

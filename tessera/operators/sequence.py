@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.reshape import range_parts
+
 # Rows generated per task when repeated rows are re-expanded from their counts.
 EXPAND_CHUNK = 100_000
 
@@ -82,28 +84,28 @@ def previous_values(
     preceding row in ``order_by`` order (within the same ``partition_by`` key when
     given); NULL for the first row.
 
-    A ``lag`` window would hold a whole key (or, without keys, the whole table) in one
-    task. Instead rows are numbered in (partition_by, order_by) order with the parallel
-    range numbering, which splits even a key holding a third of all rows over many
-    tasks, and each row is joined to the row numbered just before it when that row
-    has the same key (an equi-join on position). ``order_by`` should order the rows
-    of a key totally; rows that tie are ordered arbitrarily."""
-    from tessera.operators.reshape import rank_rows
-
+    A ``lag`` window per key would hold a whole key (or, without keys, the whole table)
+    in one task. Instead the rows are cut into ranges of (partition_by, order_by), which
+    splits even a key holding a third of all rows over many tasks. The lag runs inside
+    each range, and the first row of a range takes the last row of the range before it.
+    ``order_by`` should order the rows of a key totally; rows that tie are ordered
+    arbitrarily."""
     keys = list(partition_by or [])
     order = [F.col(c).asc_nulls_first() for c in keys] + [F.col(c).asc() for c in order_by]
-    numbered = rank_rows(df, order, "_seq")
-    prev = numbered.select(
-        (F.col("_seq") + 1).alias("_seq"),
-        *[F.col(k).alias(f"_prev_key{i}") for i, k in enumerate(keys)],
-        *[F.col(c).alias(f"_prev_val{j}") for j, c in enumerate(cols)],
+    ranged = range_parts(df, order)
+    row = F.struct(
+        *[F.col(k).alias(f"key{i}") for i, k in enumerate(keys)], *[F.col(c).alias(f"value{j}") for j, c in enumerate(cols)]
     )
-    joined = numbered.join(prev, "_seq", "left")
+    # One row for each range, so this window over all of them is small.
+    last = ranged.groupBy("_part").agg(F.max_by(row, "_pos").alias("_last"))
+    edges = last.select("_part", F.lag("_last").over(Window.orderBy("_part")).alias("_edge"))
+    lagged = ranged.withColumn("_previous", F.lag(row).over(Window.partitionBy("_part").orderBy("_pos"))).join(edges, "_part")
+    lagged = lagged.withColumn("_previous", F.when(F.col("_pos") == 0, F.col("_edge")).otherwise(F.col("_previous")))
     same_key = F.lit(True)
     for i, k in enumerate(keys):
-        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_prev_key{i}"))
-    joined = joined.withColumns({out: F.when(same_key, F.col(f"_prev_val{j}")) for j, out in enumerate(cols.values())})
-    return joined.drop("_seq", *[f"_prev_key{i}" for i in range(len(keys))], *[f"_prev_val{j}" for j in range(len(cols))])
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"_previous.key{i}"))
+    found = {out: F.when(same_key, F.col(f"_previous.value{j}")) for j, out in enumerate(cols.values())}
+    return lagged.withColumns(found).drop("_part", "_pos", "_edge", "_previous")
 
 
 def previous_value(

@@ -227,24 +227,29 @@ def rmse_time_holdout_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of a per-movie mean predictor (global mean for unseen movies) on ratings
     made on or after the hold-out date, trained on those before it."""
     cr = _clean(spark, data_dir).select("movie_id", "rating", "rated_at")
-    cut = F.lit(HOLDOUT_START).cast("timestamp_ntz")
-    train = cr.where(F.col("rated_at") < cut)
-    test = cr.where(F.col("rated_at") >= cut)
-    # One pass over the training rows: per-movie sums and counts. The global mean and
-    # the training row count are read off that small table.
-    per_movie = train.groupBy("movie_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    totals = per_movie.select(F.sum("s").alias("s"), F.sum("n").alias("n"))
-    global_mean = F.try_divide(totals.select("s").scalar(), totals.select("n").scalar().cast("double"))
-    scored = test.join(per_movie, "movie_id", "left").withColumn(
-        "prediction", F.coalesce(F.col("s") / F.col("n"), global_mean)
+    rating, early = F.col("rating"), F.col("rated_at") < F.lit(HOLDOUT_START).cast("timestamp_ntz")
+    # Sums per movie give the squared error of any prediction p as squares - 2 p sum + p² n,
+    # so the ratings are read once.
+    movie = cr.groupBy("movie_id").agg(
+        F.count_if(early).alias("trained"),
+        F.coalesce(F.sum(F.when(early, rating)), F.lit(0.0)).alias("trained_sum"),
+        F.count_if(~early).alias("n"),
+        F.coalesce(F.sum(F.when(~early, rating)), F.lit(0.0)).alias("sum"),
+        F.coalesce(F.sum(F.when(~early, rating * rating)), F.lit(0.0)).alias("squares"),
     )
-    err = F.col("rating") - F.col("prediction")
-    test_stats = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.sqrt(F.avg(err * err)).alias("rmse"))
-    return test_stats.select(
-        F.coalesce(totals.select("n").scalar(), F.lit(0)).cast("bigint").alias("train_rows"),
-        F.col("test_rows").cast("bigint"),
-        "rmse",
+    error = lambda p, n, total, squares: squares - 2 * p * total + p * p * n
+    mean, unseen = F.try_divide("trained_sum", "trained"), F.col("trained") == 0
+    total = movie.agg(
+        F.coalesce(F.sum("trained"), F.lit(0)).alias("train_rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("test_rows"),
+        F.try_divide(F.sum("trained_sum"), F.sum("trained")).alias("mean"),
+        F.coalesce(F.sum(error(mean, F.col("n"), F.col("sum"), F.col("squares"))), F.lit(0.0)).alias("seen_error"),
+        *[F.coalesce(F.sum(F.when(unseen, F.col(c))), F.lit(0)).alias(f"unseen_{c}") for c in ("n", "sum", "squares")],
     )
+    # Without training rows there is no prediction and so no error.
+    unseen_error = error(F.col("mean"), F.col("unseen_n"), F.col("unseen_sum"), F.col("unseen_squares"))
+    squared = F.greatest(F.col("seen_error") + unseen_error, F.when(F.col("mean").isNotNull(), F.lit(0.0)))
+    return total.select("train_rows", "test_rows", F.sqrt(F.try_divide(squared, "test_rows")).alias("rmse"))
 
 
 def rating_matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_ROOT: dict[int, str] = {}
 
@@ -129,14 +130,13 @@ def read_all_versions(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short fingerprint of an input: the path, size and modification time of every
-    file under it. Equal fingerprints mean the job would read the same bytes."""
-    fs, p = hadoop_path(spark, path)
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
+    file under it. Equal fingerprints mean the job would read the same bytes.
+
+    Spark lists the files and adds up a hash of each; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    mark = F.struct("path", "length", "modificationTime")
+    sums = [F.sum(F.xxhash64(F.lit(seed), mark).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    return files.agg(F.substring(F.sha1(F.concat_ws(":", F.count("*"), *sums)), 1, 16)).first()[0]
 
 
 def write_version(

@@ -1,17 +1,19 @@
 """Streaming ingest, upsert and aggregation over the listing and rating feeds.
 
 Each job reads its feed with a declared schema through Spark's file stream source
-and applies every micro-batch inside ``foreachBatch``. Every output is a versioned
-table whose version number is the micro-batch id: a batch replayed after a crash
-finds its version already committed and is skipped, and a batch interrupted
-mid-write left no committed version and is written again. Together with the source
-offsets in the checkpoint this gives exactly-once results. ``availableNow``
-triggers process everything that has arrived and stop; a scheduler can run the same
-job again to pick up new files.
+and applies every micro-batch inside ``foreachBatch``. A micro-batch appends its own
+result as a version numbered by its id: a batch replayed after a crash finds its
+version committed and is skipped, and a batch interrupted mid-write left no committed
+version and is written again. Together with the source offsets in the checkpoint this
+gives exactly-once results. Tables that hold a current state take up all new versions
+once, at the end of a run. ``availableNow`` triggers process everything that has
+arrived and stop; a scheduler can run the same job again to pick up new files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ from tessera.sources.tables import SCHEMAS
 RATING_COLUMNS = [f.name for f in SCHEMAS["ratings"].fields]
 QUARANTINE_SCHEMA = T.StructType(SCHEMAS["ratings"].fields + [T.StructField("rejected_by", T.StringType())])
 DAILY_SCHEMA = "movie_id bigint, day date, ratings bigint, rating_sum double"
+SEEN_SCHEMA = "h1 bigint, h2 bigint, day string, batch bigint"
 
 
 def feed_source(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -59,28 +62,40 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _fold(spark: SparkSession, changes: str, table: str, schema, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+    """Merge the versions of ``changes`` that are newer than ``table`` into it. The new
+    version of ``table`` bears the number of the last one, so a run that breaks off here
+    is made up for by the next."""
+    latest = latest_version(spark, table)
+    new = [(n, folder) for n, folder in committed_versions(spark, changes) if latest is None or n > latest[0]]
+    if new:
+        read = spark.read.schema(schema)
+        stored = read.parquet(latest[1]) if latest else None
+        write_version(merge(stored, read.parquet(*[folder for _, folder in new])), table, number=new[-1][0])
+
+
 # ---------------------------------------------------------------- listings
 
 def listing_upsert_stream(spark: SparkSession, data_dir: str, base: str, max_files: int | None = None) -> None:
     """Keep the current-listings table at ``base``/current up to date from the feed."""
-    path = f"{base}/current"
+    changes = f"{base}/changes"
     cols = [f.name for f in SCHEMAS["listings"].fields]
 
+    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return merge_latest(stored, batch.select(*cols), ["listing_no"], ["modified_at"])
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed_numbers(spark, path):
-            return
-        latest = latest_version(spark, path)
-        stored = spark.read.schema(SCHEMAS["listings"]).parquet(latest[1]) if latest else None
-        merged = merge_latest(stored, batch.select(*cols), ["listing_no"], ["modified_at"])
-        write_version(merged, path, number=batch_id)
+        if batch_id not in _committed_numbers(spark, changes):
+            write_version(merge(None, batch), changes, number=batch_id)
 
     _run(read_feed(spark, data_dir, "listings", max_files), apply, f"{base}/_checkpoint")
+    _fold(spark, changes, f"{base}/current", SCHEMAS["listings"], merge)
 
 
 def listing_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the listing feed into the current-listings table and return the table:
     the newest version of every listing number."""
-    base = table_path(spark, "listing_feed_stream", data_dir)
+    base = table_path(spark, "listing_changes", data_dir)
     listing_upsert_stream(spark, data_dir, base)
     latest = latest_version(spark, f"{base}/current")
     if latest is None:
@@ -90,10 +105,26 @@ def listing_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ratings
 
-def _fingerprinted(stream: DataFrame) -> DataFrame:
-    """Drop exact repeated rows across the whole stream. The deduplication state holds
-    one 16-byte fingerprint per distinct row rather than the row itself."""
-    return stream.withColumn("_fp", row_fingerprint(*RATING_COLUMNS)).dropDuplicates(["_fp"]).drop("_fp")
+def unseen_ratings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The distinct ratings of a micro-batch that no earlier batch had.
+
+    ``seen`` is a table of row fingerprints by rating day. Only the days of the batch are
+    read from it, so neither the state nor the work of a batch grows with the history.
+    The fingerprints of this batch are added under its number, which a replay of the
+    batch ignores."""
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("rated_at").cast("string"), F.lit("none"))
+    fresh = batch.select(*RATING_COLUMNS, row_fingerprint(*RATING_COLUMNS).alias("_fp"), day.alias("day")).dropDuplicates(["_fp"])
+    fs, path = hadoop_path(spark, seen)
+    if fs.exists(path):
+        # At most one value for each day of the calendar.
+        days = [r["day"] for r in fresh.select("day").distinct().collect()]
+        before = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+        fresh = fresh.join(before.select(F.struct("h1", "h2").alias("_fp")), "_fp", "left_anti")
+    fresh = fresh.persist()
+    marks = fresh.select("_fp.*", "day", F.lit(batch_id).cast("bigint").alias("batch"))
+    marks.repartition("day").write.mode("append").partitionBy("day", "batch").parquet(seen)
+    return fresh
 
 
 def rating_ingest_stream(spark: SparkSession, data_dir: str, base: str, max_files: int | None = None) -> None:
@@ -102,24 +133,21 @@ def rating_ingest_stream(spark: SparkSession, data_dir: str, base: str, max_file
     table, quarantine = f"{base}/ratings", f"{base}/quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = unseen_ratings(batch, batch_id, f"{base}/seen")
+        valid = is_valid_rating("rating")
         if batch_id not in _committed_numbers(spark, quarantine):
-            bad = batch.where(~F.col("_valid")).select(*RATING_COLUMNS, F.lit("rating").alias("rejected_by"))
-            write_version(bad, quarantine, number=batch_id)
+            write_version(fresh.where(~valid).select(*RATING_COLUMNS, F.lit("rating").alias("rejected_by")), quarantine, number=batch_id)
         if batch_id not in _committed_numbers(spark, table):
-            write_version(batch.where(F.col("_valid")).select(*RATING_COLUMNS), table, number=batch_id)
-        batch.unpersist()
+            write_version(fresh.where(valid).select(*RATING_COLUMNS), table, number=batch_id)
+        fresh.unpersist()
 
-    stream = _fingerprinted(read_feed(spark, data_dir, "ratings", max_files)).withColumn(
-        "_valid", is_valid_rating("rating")
-    )
-    _run(stream, apply, f"{base}/_checkpoint")
+    _run(read_feed(spark, data_dir, "ratings", max_files), apply, f"{base}/_checkpoint")
 
 
 def rating_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the rating feed as a stream and return the stored rating table: every
     distinct valid row once (late rows and re-ratings kept)."""
-    base = table_path(spark, "rating_stream", data_dir)
+    base = table_path(spark, "rating_feed", data_dir)
     rating_ingest_stream(spark, data_dir, base)
     return read_all_versions(spark, f"{base}/ratings", SCHEMAS["ratings"]).select(*RATING_COLUMNS)
 
@@ -128,39 +156,30 @@ def daily_counts_stream(spark: SparkSession, data_dir: str, base: str, max_files
     """Maintain per movie and day counts and rating sums of on-time valid ratings at
     ``base``/daily; late valid rows (loaded more than 48 hours after rating) go to
     ``base``/late instead."""
-    daily, late = f"{base}/daily", f"{base}/late"
+    changes, late = f"{base}/daily_changes", f"{base}/late"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = unseen_ratings(batch.where(is_valid_rating("rating")), batch_id, f"{base}/seen")
+        dated = fresh.withColumn("_late", late_flag(48.0))
         if batch_id not in _committed_numbers(spark, late):
-            write_version(batch.where(F.col("_late")).select(*RATING_COLUMNS), late, number=batch_id)
-        if batch_id not in _committed_numbers(spark, daily):
-            fresh = (
-                batch.where(~F.col("_late"))
-                .groupBy("movie_id", F.to_date("rated_at").alias("day"))
-                .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
-            )
-            latest = latest_version(spark, daily)
-            if latest is not None:
-                fresh = fresh.unionByName(spark.read.schema(DAILY_SCHEMA).parquet(latest[1]))
-            merged = fresh.groupBy("movie_id", "day").agg(
-                F.sum("ratings").cast("bigint").alias("ratings"), F.sum("rating_sum").alias("rating_sum")
-            )
-            write_version(merged, daily, number=batch_id)
-        batch.unpersist()
-
-    stream = (
-        _fingerprinted(read_feed(spark, data_dir, "ratings", max_files))
-        .where(is_valid_rating("rating"))
-        .withColumn("_late", late_flag(48.0))
-    )
-    _run(stream, apply, f"{base}/_checkpoint")
+            write_version(dated.where("_late").select(*RATING_COLUMNS), late, number=batch_id)
+        if batch_id not in _committed_numbers(spark, changes):
+            counts = dated.where("not _late").groupBy("movie_id", F.to_date("rated_at").alias("day"))
+            write_version(counts.agg(F.count("*").alias("ratings"), F.sum("rating").alias("rating_sum")), changes, number=batch_id)
+        fresh.unpersist()
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        counts = (new if stored is None else stored.unionByName(new)).groupBy("movie_id", "day")
+        return counts.agg(F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum"))
+
+    _run(read_feed(spark, data_dir, "ratings", max_files), apply, f"{base}/_checkpoint")
+    _fold(spark, changes, f"{base}/daily", DAILY_SCHEMA, merge)
 
 
 def movie_rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rating counts and means per movie from the streamed feed, late arrivals
     diverted to a side table."""
-    base = table_path(spark, "movie_rating_counts_stream", data_dir)
+    base = table_path(spark, "movie_days", data_dir)
     daily_counts_stream(spark, data_dir, base)
     latest = latest_version(spark, f"{base}/daily")
     if latest is None:

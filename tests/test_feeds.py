@@ -10,7 +10,7 @@ from tessera.functions import parse_iso_date
 from tessera.operators.upsert import upsert
 from tessera.plans import feeds
 from tessera.sources import read_table, table_path
-from tessera.sources.store import latest_version, read_all_versions
+from tessera.sources.store import committed_versions, latest_version, read_all_versions
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import feeds as stream_feeds
 
@@ -113,3 +113,19 @@ def test_daily_counts_stream_divert_late(spark, sf0001, scratch_dir):
 
     valid = read_table(spark, sf0001, "ratings").where(is_valid_rating("rating")).distinct()
     assert daily.agg(F.sum("ratings")).first()[0] + late.count() == valid.count()
+
+
+def test_replayed_batch_changes_nothing(spark, sf0001, scratch_dir):
+    # The replay of a batch whose fingerprints were stored, but not its rows.
+    batch = read_table(spark, sf0001, "ratings")
+    first = stream_feeds.unseen_ratings(batch, 0, f"{scratch_dir}/seen")
+    again = stream_feeds.unseen_ratings(batch, 0, f"{scratch_dir}/seen")
+    assert first.count() == again.count() == batch.distinct().count()
+    assert stream_feeds.unseen_ratings(batch, 1, f"{scratch_dir}/seen").isEmpty()
+
+
+def test_micro_batches_do_not_rewrite_the_table(spark, sf0001, scratch_dir):
+    feed = _split_feed(spark, sf0001, "listings", f"{scratch_dir}/feed", 3)
+    stream_feeds.listing_upsert_stream(spark, feed, scratch_dir, max_files=1)
+    assert len(committed_versions(spark, f"{scratch_dir}/changes")) == 3
+    assert len(committed_versions(spark, f"{scratch_dir}/current")) == 1

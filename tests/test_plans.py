@@ -84,7 +84,16 @@ def test_report_lag_orders_distinct_dates_only(spark, sf001):
     assert "partial_count" in plan
 
 
-def test_keyed_lag_has_no_per_key_window(spark, sf001):
+def test_keyed_lag_runs_in_ranges(spark, sf001):
     plan = _plan(listings.listing_price_history(spark, sf001))
-    # rows are numbered by the range numbering and joined to their predecessor
-    assert "Window" not in plan and "Join" in plan
+    # the lag splits a listing's rows by range, and rows are not joined to their predecessors
+    assert "hashpartitioning(_part" in plan and "hashpartitioning(listing_no" not in plan and "_seq" not in plan
+
+
+def test_median_gathers_only_range_totals_by_group(spark, sf001):
+    plan = _plan(listings.city_year_median_prices(spark, sf001))
+    # counted prices move by range and group; only totals and middle rows move by group
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#\d+(?:, (\w+)#\d+)?", plan)
+    assert ("_part", "_group") in exchanges
+    for by_group in re.finditer(r"Exchange hashpartitioning\(_group#[^\n]*\n([^\n]*\n)", plan):
+        assert "Aggregate" in by_group[1]
