@@ -28,7 +28,7 @@ from tessera.sources.tables import SCHEMAS
 RATING_COLUMNS = [f.name for f in SCHEMAS["ratings"].fields]
 QUARANTINE_SCHEMA = T.StructType(SCHEMAS["ratings"].fields + [T.StructField("rejected_by", T.StringType())])
 DAILY_SCHEMA = "movie_id bigint, day date, ratings bigint, rating_sum double"
-SEEN_SCHEMA = "h1 bigint, h2 bigint, day string, batch bigint"
+SEEN_SCHEMA = "h1 bigint, h2 bigint, month string, batch bigint"
 
 
 def feed_source(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -108,22 +108,22 @@ def listing_feed_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_ratings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """The distinct ratings of a micro-batch that no earlier batch had.
 
-    ``seen`` is a table of row fingerprints by rating day. Only the days of the batch are
+    ``seen`` is a table of row fingerprints by rating month. Only the months of the batch are
     read from it, so neither the state nor the work of a batch grows with the history.
     The fingerprints of this batch are added under its number, which a replay of the
     batch ignores."""
     spark = batch.sparkSession
-    day = F.coalesce(F.to_date("rated_at").cast("string"), F.lit("none"))
-    fresh = batch.select(*RATING_COLUMNS, row_fingerprint(*RATING_COLUMNS).alias("_fp"), day.alias("day")).dropDuplicates(["_fp"])
+    month = F.coalesce(F.date_format("rated_at", "yyyy-MM"), F.lit("none"))
+    fresh = batch.select(*RATING_COLUMNS, row_fingerprint(*RATING_COLUMNS).alias("_fp"), month.alias("month")).dropDuplicates(["_fp"])
     fs, path = hadoop_path(spark, seen)
     if fs.exists(path):
-        # At most one value for each day of the calendar.
-        days = [r["day"] for r in fresh.select("day").distinct().collect()]
-        before = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+        # At most one value for each month of the calendar.
+        months = [r["month"] for r in fresh.select("month").distinct().collect()]
+        before = spark.read.schema(SEEN_SCHEMA).parquet(seen).where(F.col("month").isin(months) & (F.col("batch") < batch_id))
         fresh = fresh.join(before.select(F.struct("h1", "h2").alias("_fp")), "_fp", "left_anti")
     fresh = fresh.persist()
-    marks = fresh.select("_fp.*", "day", F.lit(batch_id).cast("bigint").alias("batch"))
-    marks.repartition("day").write.mode("append").partitionBy("day", "batch").parquet(seen)
+    marks = fresh.select("_fp.*", "month", F.lit(batch_id).cast("bigint").alias("batch"))
+    marks.repartition("month").write.mode("append").partitionBy("month", "batch").parquet(seen)
     return fresh
 
 
