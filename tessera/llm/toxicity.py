@@ -69,13 +69,13 @@ class ToxicityModel:
 
     def _top_sentences(self, rows: np.ndarray, sentence: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of each text the highest sum of a sentence, and that sentence."""
-        sums = np.zeros(int(first[-1]) + 1, np.float32)
+        sums = np.zeros(int(first[-1]), np.float32)
         if len(rows):
             word = self.weights[rows].sum(axis=1)
             begins = np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))
             sums[sentence[begins]] = np.add.reduceat(word, begins)
         best = np.maximum.reduceat(sums, first[:-1])
-        order = np.flatnonzero(sums[:-1] >= np.repeat(best, np.diff(first)))
+        order = np.flatnonzero(sums >= np.repeat(best, np.diff(first)))
         return best, order[np.searchsorted(order, first[:-1])]
 
     def score(self, texts: pa.Array) -> np.ndarray:

@@ -41,3 +41,12 @@ def test_scores_of_odd_rows(spark, scores):
         found = scores(docs, spark.createDataFrame(labels, "doc_id long, label int")).collect()
         assert len(found) == 4 and all(0 <= r[-1] <= 1 for r in found)
     assert scores(docs.limit(0), spark.createDataFrame([(1, 1)], "doc_id long, label int")).count() == 0
+
+
+def test_last_text_may_score_below_zero():
+    model = ToxicityModel()
+    model.weights -= 1
+    texts = ["one two", "three four five"]
+    together = model.score(pa.array(texts))
+    assert list(together) == [model.score(pa.array([t]))[0] for t in texts]
+    assert together[1] < together[0] < 0.5
