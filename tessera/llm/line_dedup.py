@@ -1,20 +1,25 @@
-"""Removal of repeated passages, line by line, with DataFrame functions only.
+"""Removal of repeated passages, word by word, with DataFrame functions only.
 
-Every line begins a gram: the lines from there on that hold its next ``grain`` words. Of
-all grams that begin within ``grain`` words, the one with the smallest hash is a
-fingerprint (winnowing). A passage of 2 * ``grain`` words or more in whole lines that
-occurs twice therefore has the same fingerprint in both places. Places with the same
-fingerprint are matched with the first of them, matches are extended up and down as far
-as lines agree, and lines of repeated runs are deleted wherever they come later."""
+A word goes when it lies in a window of 2 * ``grain`` words that begins earlier in the
+corpus as well. Comparing every window would take a row per word, so windows are first
+put into spans: those that begin before the same mark, a word chosen by its hash, share
+the words after that mark as their key. Equal windows have equal keys, wherever they are.
+Spans with a key of their own are done. Of spans that are equal as a whole all but the
+first are repeats, and only where spans with one key differ, at the ends of repeated
+passages, are windows compared one by one. Each is compared with all others, so the first
+place of one passage never hides that of a longer one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.staging import stage
 
 DOC = ["doc_id", "version"]
+SPANS = "array<struct<mark:int,start:int,last:int>>"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -22,71 +27,152 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("version", F.xxhash64("text"))
 
 
-def line_hashes(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, line, place, hash, words, before) for every line that has words.
-
-    ``line`` is its number in the text and ``place`` that among lines with words;
-    ``before`` counts the words of the document above it."""
-    described = F.transform(
-        F.split("text", "\n"),
-        lambda text, i: F.struct(i.alias("line"), F.xxhash64(text).alias("hash"), F.regexp_count(text, F.lit(r"\S+")).alias("words")),
-    )
-    lines = docs.select(*DOC, F.filter(described, lambda x: x["words"] > 0).alias("lines"))
-    each = lines.groupBy(*DOC).agg(F.first("lines").alias("lines")).select(*DOC, F.posexplode("lines").alias("place", "x"))
-    above = Window.partitionBy(*DOC).orderBy("place")
-    return each.select(*DOC, "place", "x.*").withColumn("before", F.sum("words").over(above) - F.col("words"))
-
-
-def fingerprints(lines: DataFrame, grain: int) -> DataFrame:
-    """(gram, doc_id, version, place): the selected grams and the lines they begin at."""
-    ahead = Window.partitionBy(*DOC).orderBy("before").rangeBetween(0, grain - 1)
-    grams = lines.withColumn("gram", F.xxhash64(F.collect_list("hash").over(ahead)))
-    grams = grams.withColumn("size", F.sum("words").over(ahead)).where(F.col("size") >= grain)
-    least = F.min(F.struct("gram", "place")).over(ahead)
-    return grams.select(*DOC, least.alias("least")).select("least.gram", *DOC, "least.place").distinct()
-
-
-def repeated_lines(lines: DataFrame, grain: int) -> DataFrame:
-    """(doc_id, version, line) of all lines to delete."""
-    marks = fingerprints(lines, grain)
-    origin = F.min(F.struct(*DOC, "place"))
-    first = marks.groupBy("gram").agg(origin.alias("first"), F.count("*").alias("places")).where("places > 1")
-    seeds = marks.join(first, "gram").where(F.struct(*DOC, "place") > F.col("first"))
-    shift = (F.col("place") - F.col("first.place")).alias("shift")
-    seeds = seeds.select(*DOC, F.col("first.doc_id").alias("doc_0"), F.col("first.version").alias("version_0"), shift).distinct()
-    earlier = lines.select(
-        F.col("doc_id").alias("doc_0"), F.col("version").alias("version_0"), F.col("place").alias("place_0"), "hash"
-    )
-    # Lines that agree with their counterparts in the earlier passage, in unbroken runs.
-    same = (
-        lines.join(seeds, DOC)
-        .withColumn("place_0", F.col("place") - F.col("shift"))
-        .join(earlier, ["doc_0", "version_0", "place_0", "hash"])
-    )
-    aligned = [*DOC, "doc_0", "version_0", "shift"]
-    run = F.col("place") - F.row_number().over(Window.partitionBy(*aligned).orderBy("place"))
-    runs = same.withColumn("run", run).withColumn("size", F.sum("words").over(Window.partitionBy(*aligned, "run")))
-    return runs.where(F.col("size") >= 2 * grain).select(*DOC, "line").distinct()
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words() -> Column:
+    return F.array_remove(F.split("text", r"\s+"), "")
+
+
+def _one_word(words: Column, start: Column, size: int) -> Column:
+    """Whether the window repeats a single word."""
+    return (words[start] == words[start + 1]) & (F.size(F.array_distinct(F.slice(words, start + 1, size))) == 1)
+
+
+def _spans(words: Column, marks: Column, size: int, key: int) -> Column:
+    """Windows by their first mark that has ``key`` words from there on in the window;
+    a window without one is a span of its own."""
+    end = F.size(words) - size
+
+    def between(before: Column, mark: Column) -> Column:
+        start, near = before + 1, mark - (size - key)
+        far = F.least(near - 1, end)
+        alone = F.transform(F.sequence(start, far), lambda s: F.struct(s.alias("mark"), s.alias("start"), s.alias("last")))
+        first, last = F.greatest(start, near), F.least(mark, end)
+        shared = F.array(F.struct(mark.alias("mark"), first.alias("start"), last.alias("last")))
+        none = F.array().cast(SPANS)
+        return F.concat(F.when(start <= far, alone).otherwise(none), F.when(first <= last, shared).otherwise(none))
+
+    beyond = F.array(F.size(words) + size)
+    return F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), marks), F.concat(marks, beyond), between))
+
+
+def window_spans(docs: DataFrame, grain: int) -> DataFrame:
+    """(doc_id, version, key, whole, start, last, one_word): all windows of the texts,
+    those that begin at the words ``start`` to ``last`` in one row."""
+    size, key = 2 * grain, max(1, grain // 3)
+
+    def described(words: Column) -> Column:
+        marks = F.array_compact(F.transform(words, lambda w, i: F.when(F.xxhash64(w) % max(1, grain // 2) == 0, i)))
+        return F.transform(
+            _let(marks, lambda m: _spans(words, m, size, key)),
+            lambda x: F.struct(
+                F.xxhash64(F.slice(words, x["mark"] + 1, key)).alias("key"),
+                F.xxhash64(F.slice(words, x["start"] + 1, x["last"] - x["start"] + size)).alias("whole"),
+                x["start"].alias("start"), x["last"].alias("last"),
+                ((x["start"] == x["last"]) & _one_word(words, x["start"], size)).alias("one_word"),
+            ),
+        )
+
+    return docs.select(*DOC, F.explode(_let(_words(), described)).alias("x")).select(*DOC, "x.*")
+
+
+def _later(places: DataFrame, firsts: DataFrame, by: list[str]) -> DataFrame:
+    """Rows of ``places`` that equal an earlier one. A run of one word does not count as a
+    repeat of itself."""
+    repeated = places.join(firsts.where("places > 1").select(*by, "first"), by)
+    elsewhere = F.struct(*DOC) != F.struct("first.doc_id", "first.version")
+    return repeated.where((F.struct(*DOC, "start", "last") > F.col("first")) & (elsewhere | ~F.col("one_word")))
+
+
+def repeated_words(docs: DataFrame, grain: int) -> DataFrame:
+    """(doc_id, version, start, stop) of words to delete, in ranges that may overlap."""
+    size = 2 * grain
+    first = [F.min(F.struct(*DOC, "start", "last")).alias("first"), F.count("*").alias("places")]
+    spans = stage(window_spans(docs, grain), "spans")
+    keys = stage(spans.groupBy("key").count().where("count > 1").select("key"), "keys")
+    spans = stage(spans.join(keys, "key"), "shared-spans")
+    firsts = stage(spans.groupBy("key", "whole").agg(*first), "first-spans")
+    differing = firsts.groupBy("key").count().where("count > 1").select("key")
+    ends = firsts.join(differing, "key").select("first.*").groupBy(*DOC).agg(F.collect_set(F.struct("start", "last")).alias("spans"))
+
+    def windows(words: Column) -> Column:
+        starts = F.flatten(F.transform("spans", lambda x: F.sequence(x["start"], x["last"])))
+        return F.transform(starts, lambda s: F.struct(
+            s.alias("start"), s.alias("last"), F.xxhash64(F.slice(words, s + 1, size)).alias("window"),
+            _one_word(words, s, size).alias("one_word"),
+        ))
+
+    compared = docs.select(*DOC, "text").join(ends, DOC).select(*DOC, F.explode(_let(_words(), windows)).alias("x"))
+    compared = stage(compared.select(*DOC, "x.*"), "windows")
+    whole = _later(spans, firsts, ["key", "whole"]).select(*DOC, "start", "last")
+    single = _later(compared, compared.groupBy("window").agg(*first), ["window"]).select(*DOC, "start", "last")
+    return whole.union(single).select(*DOC, "start", (F.col("last") + size).alias("stop"))
+
+
+def _merged(ranges: DataFrame) -> DataFrame:
+    """(doc_id, version, gone): each document's ranges in order, joined where they touch."""
+    order = Window.partitionBy(*DOC).orderBy("start", "stop")
+    reached = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("start") <= F.col("reached"), 0).otherwise(1)
+    runs = ranges.withColumn("reached", reached).withColumn("run", F.sum(opens).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy(*DOC, "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+    return runs.groupBy(*DOC).agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("gone"))
+
+
+def _without(gone: Column) -> Column:
+    """(text, removed_lines, removed_words) of a text without the words in ``gone``."""
+    # Each word with the blanks after it on its line and, if it begins a line, all before it.
+    pieces = F.regexp_extract_all(F.concat(F.lit("\n"), "text"), F.lit(r"\s*\S+[^\S\n]*|\s+$"), F.lit(0))
+    line_of = F.flatten(F.transform(F.split("text", "\n"), lambda t, i: F.array_repeat(i, F.regexp_count(t, F.lit(r"\S+")))))
+    bounds = F.concat(F.array(F.lit(0)), F.flatten(F.transform(gone, lambda x: F.array(x["start"], x["stop"]))))
+
+    def flags(count: Column) -> Column:
+        return _let(bounds, lambda b: F.flatten(F.zip_with(
+            F.transform(b, lambda x, i: F.struct(x.alias("at"), (i % 2 == 1).alias("goes"))),
+            F.concat(F.slice(b, 2, F.size(b)), F.array(count)),
+            lambda x, stop: F.array_repeat(x["goes"], stop - x["at"]),
+        )))
+
+    def result(x: Column) -> Column:
+        removed = F.filter(x["lines"], lambda line, i: x["goes"][i])
+        lines = F.array_sort(F.array_except(removed, F.filter(x["lines"], lambda line, i: ~x["goes"][i])))
+
+        def left(piece: Column, i: Column, lines: Column) -> Column:
+            # Of a deleted word the line breaks before it stay, but not that of a deleted line.
+            above = F.regexp_replace(piece, r"\n[^\S\n]*\S+[^\S\n]*$", "")
+            before = F.regexp_replace(piece, r"\S+[^\S\n]*$", "")
+            gone_line = piece.startswith("\n") & F.array_contains(lines, x["lines"][i])
+            return F.when(~F.coalesce(F.get(x["goes"], i), F.lit(False)), piece).when(gone_line, above).otherwise(before)
+
+        return _let(lines, lambda lines: F.struct(
+            F.substring(F.array_join(F.transform(x["pieces"], lambda p, i: left(p, i, lines)), ""), 2, 2**31 - 1).alias("text"),
+            lines.alias("removed_lines"), F.size(removed).cast("long").alias("removed_words"),
+        ))
+
+    return _let(line_of, lambda lines: _let(
+        F.struct(pieces.alias("pieces"), lines.alias("lines"), flags(F.size(lines)).alias("goes")), result
+    ))
 
 
 def drop_repeated_passages(docs: DataFrame, grain: int = 25) -> DataFrame:
     """``docs`` without later repeats of passages of 2 * ``grain`` words or more.
 
-    A passage is a run of whole lines; lines without words are skipped in comparisons and
-    stay. Of equal passages the first stays, by doc_id and then by
-    place, so no line's text is lost from the corpus. Two columns are added:
-    removed_lines, the numbers of the deleted lines from 0 in ascending order, and
-    removed_words. Null texts stay null, rows without doc_id stay as they are, and rows
+    Passages may begin and end anywhere in a line; blanks and line breaks between words do
+    not count. Of equal passages the first stays, by doc_id and then by place. A line that
+    loses all its words goes with its line break, lines without words stay. One word
+    repeated over and over is not a repeat of itself within its text. Two columns are
+    added: removed_lines, the numbers of the lines that are gone from 0 in ascending order,
+    and removed_words. Null texts stay null, rows without doc_id stay as they are, and rows
     that repeat a doc_id and its text are treated alike. Other columns are kept."""
     docs = _keyed(docs.drop("removed_lines", "removed_words"))
-    lines = stage(line_hashes(docs.where("doc_id is not null and text is not null")), "lines")
-    gone = lines.join(repeated_lines(lines, grain), [*DOC, "line"]).groupBy(*DOC).agg(
-        F.array_sort(F.collect_list("line")).alias("removed_lines"), F.sum("words").alias("removed_words")
-    )
-    kept = F.filter(F.split("text", "\n"), lambda text, i: ~F.array_contains("removed_lines", i))
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(gone, DOC, "left").select(
-        *[text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "version"],
-        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
-        F.coalesce("removed_words", F.lit(0)).alias("removed_words"),
+    gone = _merged(repeated_words(docs.where("doc_id is not null and text is not null"), grain))
+    left = F.when(F.col("gone").isNotNull(), _without(F.col("gone")))
+    found = docs.join(gone, DOC, "left").withColumn("left", left)
+    return found.select(
+        *[F.coalesce("left.text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "version"],
+        F.coalesce("left.removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
+        F.coalesce("left.removed_words", F.lit(0)).alias("removed_words"),
     )

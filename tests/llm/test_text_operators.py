@@ -205,6 +205,32 @@ def test_later_passages_go_and_the_first_stays(spark, odd):
     assert odd_rows == dict(ODD)
 
 
+def test_passages_that_begin_and_end_inside_lines_go(spark):
+    rng = random.Random(5)
+    passage = [f"w{i}" for i in range(60)]
+    docs = [(1, "start " + " ".join(passage) + " end"), (2, "  a b " + " ".join(passage[:30]) + "\n\n" + " ".join(passage[30:]) + " c\nd ")]
+    # Made-up texts of copied and new stretches of words, in lines of any length.
+    pool = [f"v{rng.randrange(40)}" for _ in range(400)]
+    for i in range(3, 60):
+        words = []
+        for _ in range(rng.randint(0, 5)):
+            start = rng.randrange(340)
+            words += pool[start:start + rng.randint(5, 90)] + [f"n{rng.randrange(9)}" for _ in range(rng.randint(0, 30))]
+        docs.append((i, "".join(w + rng.choice([" ", " ", "  ", "\n", "\n\n "]) for w in words)))
+    seen, expected = set(), {}
+    for i, text in docs:
+        words, gone = text.split(), set()
+        for s in range(len(words) - 49):
+            window = tuple(words[s:s + 50])
+            if window in seen:
+                gone.update(range(s, s + 50))
+            seen.add(window)
+        expected[i] = ([w for k, w in enumerate(words) if k not in gone], len(gone))
+    rows = {r.doc_id: r for r in drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {i: (r.text.split(), r.removed_words) for i, r in rows.items()} == expected
+    assert rows[2].text == "  a b \n\nc\nd " and rows[2].removed_lines == []
+
+
 def test_search_equals_a_full_scan(spark):
     rng = random.Random(3)
     docs = [(i, " ".join(f"t{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randint(0, 40)))) for i in range(300)]
