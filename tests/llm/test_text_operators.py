@@ -231,6 +231,21 @@ def test_passages_that_begin_and_end_inside_lines_go(spark):
     assert rows[2].text == "  a b \n\nc\nd " and rows[2].removed_lines == []
 
 
+def test_a_part_seen_earlier_does_not_hide_a_longer_repeat(spark):
+    def lines(name, count):
+        return [" ".join(f"{name}l{k}w{i}" for i in range(10)) for k in range(count)]
+
+    docs, expected = [], {}
+    for n in range(40):
+        passage = lines(f"p{n}", 6)
+        for i, part in ((n, passage[1:5]), (100 + n, passage), (200 + n, passage)):
+            above, below = lines(f"a{i}", 4), lines(f"b{i}", 4)
+            docs.append((i, "\n".join(above + part + below)))
+            expected[i] = "\n".join(above + below) if i >= 200 else docs[-1][1]
+    rows = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert rows == expected
+
+
 def test_search_equals_a_full_scan(spark):
     rng = random.Random(3)
     docs = [(i, " ".join(f"t{int(rng.paretovariate(0.7)) % 60}" for _ in range(rng.randint(0, 40)))) for i in range(300)]
