@@ -9,9 +9,9 @@ candidates, and the exact Jaccard similarity of the full sets decides.
 Texts with equal shingle sets are one class from the start, so copies cost nothing
 later. In lists of more than ``SHORT_LIST`` classes, all are first compared with two of
 them only; after linked texts are merged, those that are still apart in such a list and
-may be linked are compared in full, in blocks. At a similarity of exactly 0.8, two sets share no list with
-a probability below 1 in 10,000, less above that, and never if their union has up to
-INDEXED shingles."""
+may be linked are compared in full, in blocks. At a similarity of exactly 0.8, two sets
+share no list or are parted by the estimate with a probability of about 3 in a million in
+all, less above that, and never if their union has up to INDEXED shingles."""
 
 from __future__ import annotations
 
@@ -32,8 +32,8 @@ SKETCH = 64
 INDEXED = 16
 SHORT_LIST = 16
 BLOCK = 1024
-#: Four standard deviations of an estimate from 64 values at a similarity of 0.8.
-MARGIN = 0.2
+#: Six standard deviations of an estimate from 64 values at a similarity of 0.8.
+MARGIN = 0.3
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import near_dedup, simple8b
 from tessera.llm.exact_dedup import CuckooFilter, DigestIndex, exact_duplicates
 from tessera.llm.line_dedup import drop_repeated_passages
-from tessera.llm.near_dedup import near_duplicates
+from tessera.llm.near_dedup import near_duplicates, shingle_sets
 from tessera.llm.packing import pack_documents, packing_patterns
 from tessera.llm.search import search
 from tessera.llm.sentencepiece_lattice import best_path, decode_documents, encode_documents, lattices
@@ -114,6 +115,16 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, short_list):
     assert sum(r.kept for r in found) == len(set(expected.values()))
 
 
+def test_an_unlucky_sketch_does_not_part_near_copies(spark):
+    # 500 words in the order of their hashes; 400 are in both texts, but only 36 of the first 64.
+    words = [f"w{i}" for i in range(500)]
+    words.sort(key=dict(zip(words, (int(s[0]) for s in shingle_sets(pa.array(words), 1)), strict=True)).get)
+    alone = words[36:64] + words[-72:]
+    texts = [(k, " ".join(w for w in words if w not in alone[1 - k :: 2])) for k in range(2)]
+    found = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), words=1, percent=80).collect()
+    assert [r.component_id for r in found] == [0, 0]
+
+
 def test_near_duplicates_of_odd_rows(odd):
     rows = near_duplicates(odd, words=2).collect()
     assert len(rows) == len(ODD)
