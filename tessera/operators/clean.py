@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*cols)
-
-
 def exclude_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     """Remove rows whose ``col`` equals one of ``values`` exactly; NULLs are kept
     (a bare ``NOT IN`` would drop them)."""
@@ -20,12 +15,6 @@ def exclude_values(df: DataFrame, col: str, values: Iterable) -> DataFrame:
     return df.where(c.isNull() | ~c.isin(list(values)))
 
 
-def filter_nulls(df: DataFrame, col: str, keep_nulls: bool) -> DataFrame:
-    """Rows where ``col`` is NULL (``keep_nulls``) or is not NULL."""
-    c = F.col(col)
-    return df.where(c.isNull() if keep_nulls else c.isNotNull())
-
-
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Point lookup; the equality predicate reaches the Parquet scan."""
     return df.where(F.col(col) == F.lit(value))
@@ -112,13 +101,6 @@ def train_test_split(
     return [tagged.where(F.col("_side") == lab).drop("_side") for lab in labels]
 
 
-def sort_rows(df: DataFrame, by: list[str], descending: list[bool] | None = None, tie_break: list[str] | None = None) -> DataFrame:
-    """Order rows, with optional tie-break columns for a defined order."""
-    desc = descending or [False] * len(by)
-    order = [F.col(c).desc() if d else F.col(c).asc() for c, d in zip(by, desc)]
-    return df.orderBy(*order, *[F.col(t).asc() for t in (tie_break or [])])
-
-
 def top_rows(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with ranks 1..n. Planned as a top-n per
     partition and one small merge; only n rows are ranked globally."""

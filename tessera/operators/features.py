@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions import parse_iso_date, safe_divide
+from tessera.functions import safe_divide
 
 
 def _no_case_collision(df: DataFrame, outs: list[str]) -> None:
@@ -28,16 +28,6 @@ def _present(df: DataFrame, col: str) -> Column:
     return c
 
 
-def cast_to_double(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Convert columns to double; text that is not a number becomes NULL."""
-    return df.withColumns({c: F.col(c).try_cast("double") for c in cols})
-
-
-def round_columns(df: DataFrame, cols: list[str], digits: int) -> DataFrame:
-    """Round half away from zero."""
-    return df.withColumns({c: F.round(F.col(c), digits) for c in cols})
-
-
 def convert_units(df: DataFrame, col: str, factor: float, out: str) -> DataFrame:
     """``out = col * factor`` (e.g. acres × 43,560 = square feet)."""
     _no_case_collision(df, [out])
@@ -117,26 +107,6 @@ def reflect_inverse_log(df: DataFrame, col: str, reflected_out: str, adjusted_ou
     return df.withColumn(adjusted_out, F.try_divide(F.lit(1.0), F.ln(F.col(reflected_out).cast("double"))))
 
 
-def parse_dates(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Parse ``yyyy-MM-dd`` text (optionally followed by a time) into a date."""
-    return df.withColumn(out, parse_iso_date(col))
-
-
-def day_of_week(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Weekday number, Sunday = 1 through Saturday = 7."""
-    return df.withColumn(out, F.dayofweek(F.col(col)))
-
-
-def year_offset(df: DataFrame, col: str, out: str, offset: int = 0) -> DataFrame:
-    """Calendar year of a date shifted by ``offset``."""
-    return df.withColumn(out, F.year(F.col(col)) + F.lit(offset))
-
-
-def days_between(df: DataFrame, end: str, start: str, out: str) -> DataFrame:
-    """Signed whole days from ``start`` to ``end``."""
-    return df.withColumn(out, F.datediff(F.col(end), F.col(start)))
-
-
 def pattern_flag(df: DataFrame, col: str, rules: list[tuple[str, int]], out: str) -> DataFrame:
     """Case-sensitive substring rules; the first rule that matches sets the value,
     no match (or NULL text) gives NULL."""

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from tessera.functions import coordinate_key, numeric_text
 
 
-def left_lookup(df: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on shared key names, keeping one copy of each key."""
-    return df.join(other, keys, "left")
-
-
 def coordinate_keys(df: DataFrame, lat: str, lon: str, digits: int | None = 5, prefix: str = "_k") -> DataFrame:
     """Add numeric join keys for a stored (double) coordinate pair, rounded to
     ``digits`` decimals halves away from zero, or as stored when ``digits`` is None."""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,7 +123,7 @@ def unseen_ratings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
         fresh = fresh.join(before.select(F.struct("h1", "h2").alias("_fp")), "_fp", "left_anti")
     fresh = fresh.persist()
     marks = fresh.select("_fp.*", "month", F.lit(batch_id).cast("bigint").alias("batch"))
-    marks.repartition("month").write.mode("append").partitionBy("month", "batch").parquet(seen)
+    marks.hint("rebalance", "month").write.mode("append").partitionBy("month", "batch").parquet(seen)
     return fresh
 
 
@@ -186,3 +186,67 @@ def movie_rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], "movie_id bigint, day date, ratings bigint, mean_rating double")
     table = spark.read.schema(DAILY_SCHEMA).parquet(latest[1])
     return table.select("movie_id", "day", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
+
+
+# ---------------------------------------------------------------- sessions
+
+ACTIVITY_SCHEMA = "user_id bigint, period bigint, first timestamp_ntz, last timestamp_ntz, ratings bigint, rating_sum double"
+
+
+def rating_activity_stream(spark: SparkSession, data_dir: str, base: str, gap_hours: int, max_files: int | None = None) -> None:
+    """Keep each user's rating activity by periods of ``gap_hours`` at ``base``/activity;
+    valid ratings that arrive more than 48 hours late go to ``base``/late instead.
+
+    Ratings of one period are never further apart than a gap, so they belong to one session
+    whatever arrives later. The stored state grows with periods of activity, not ratings."""
+    changes, late = f"{base}/activity_changes", f"{base}/late"
+    micros = F.unix_micros(F.col("rated_at").cast("timestamp"))
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "period").agg(
+            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("ratings").alias("ratings"), F.sum("rating_sum").alias("rating_sum")
+        )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        fresh = unseen_ratings(batch.where(is_valid_rating("rating")), batch_id, f"{base}/seen")
+        dated = fresh.withColumn("_late", late_flag(48.0))
+        if batch_id not in _committed_numbers(spark, late):
+            write_version(dated.where("_late").select(*RATING_COLUMNS), late, number=batch_id)
+        if batch_id not in _committed_numbers(spark, changes):
+            rows = dated.where("not _late").select(
+                "user_id", F.floor(micros / F.lit(gap_hours * 3_600_000_000)).alias("period"), F.col("rated_at").alias("first"),
+                F.col("rated_at").alias("last"), F.lit(1).cast("bigint").alias("ratings"), F.col("rating").alias("rating_sum"),
+            )
+            write_version(combined(rows), changes, number=batch_id)
+        fresh.unpersist()
+
+    def merge(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return combined(new if stored is None else stored.unionByName(new))
+
+    _run(read_feed(spark, data_dir, "ratings", max_files), apply, f"{base}/_checkpoint")
+    _fold(spark, changes, f"{base}/activity", ACTIVITY_SCHEMA, merge)
+
+
+def sessions(activity: DataFrame, gap_hours: int) -> DataFrame:
+    """Sessions of each user: a period whose first rating comes more than ``gap_hours``
+    after the last one before it opens a new session. A user has at most one row for each
+    period of the calendar, however many ratings."""
+    order = Window.partitionBy("user_id").orderBy("period")
+    opens = F.col("first") > F.lag("last").over(order) + F.make_dt_interval(hours=F.lit(gap_hours))
+    marked = activity.withColumn("_opens", F.coalesce(opens.cast("int"), F.lit(0)))
+    grouped = marked.withColumn("_session", F.sum("_opens").over(order)).groupBy("user_id", "_session")
+    return grouped.agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("ratings").alias("ratings"),
+        (F.sum("rating_sum") / F.sum("ratings")).alias("mean_rating"),
+    ).drop("_session")
+
+
+def rating_sessions(spark: SparkSession, data_dir: str, gap_hours: int = 24) -> DataFrame:
+    """Sessions of ratings per user from the streamed feed. A rating more than ``gap_hours``
+    after the user's one before starts a new session; late arrivals are diverted to a side
+    table and touch no session."""
+    base = table_path(spark, f"rating_sessions_{gap_hours}h", data_dir)
+    rating_activity_stream(spark, data_dir, base, gap_hours)
+    latest = latest_version(spark, f"{base}/activity")
+    activity = spark.read.schema(ACTIVITY_SCHEMA).parquet(latest[1]) if latest else spark.createDataFrame([], ACTIVITY_SCHEMA)
+    return sessions(activity, gap_hours)

@@ -3,6 +3,8 @@ replays, validation and quarantine."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -115,6 +117,28 @@ def test_daily_counts_stream_divert_late(spark, sf0001, scratch_dir):
     assert daily.agg(F.sum("ratings")).first()[0] + late.count() == valid.count()
 
 
+def test_sessions_over_restarts_equal_one_run(spark, sf0001, scratch_dir):
+    whole = stream_feeds.rating_sessions(spark, sf0001)
+    feed = f"{scratch_dir}/feed"
+    parts = read_table(spark, sf0001, "ratings").randomSplit([1.0, 1.0, 1.0], seed=3)
+    for part in [*parts, parts[0]]:
+        part.coalesce(2).write.mode("append").parquet(f"{feed}/ratings.parquet")
+        stream_feeds.rating_activity_stream(spark, feed, f"{scratch_dir}/state", 24, max_files=1)
+    activity = spark.read.parquet(latest_version(spark, f"{scratch_dir}/state/activity")[1])
+    a, b = diff(_rows(stream_feeds.sessions(activity, 24)), _rows(whole))
+    assert not a and not b
+
+
+def test_a_gap_of_exactly_the_limit_stays_in_the_session(spark):
+    at = lambda text: dt.datetime.fromisoformat(text)
+    hours = [("2020-01-01T10:00", "2020-01-01T12:00"), ("2020-01-02T12:00", "2020-01-02T12:00"), ("2020-01-03T12:00:01", "2020-01-03T13:00")]
+    rows = [(1, i, at(a), at(b), 2, 6.0) for i, (a, b) in enumerate(hours)]
+    found = stream_feeds.sessions(spark.createDataFrame(rows, stream_feeds.ACTIVITY_SCHEMA), 24).collect()
+    assert sorted((r["session_start"], r["session_end"], r["ratings"]) for r in found) == [
+        (at("2020-01-01T10:00"), at("2020-01-02T12:00"), 4), (at("2020-01-03T12:00:01"), at("2020-01-03T13:00"), 2)
+    ]
+
+
 def test_replayed_batch_changes_nothing(spark, sf0001, scratch_dir):
     # The replay of a batch whose fingerprints were stored, but not its rows.
     batch = read_table(spark, sf0001, "ratings")
