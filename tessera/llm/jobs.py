@@ -13,6 +13,7 @@ from tessera.llm.line_dedup import drop_repeated_passages
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import quality_scores
+from tessera.llm.repeated_phrases import drop_repeated_words
 from tessera.llm.search import search
 from tessera.llm.sentencepiece_lattice import encode_documents
 from tessera.llm.token_files import read_token_files, write_token_files
@@ -89,6 +90,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_passages(docs, grain=25)
 
 
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the words of any 20 in a row that stand earlier in the corpus:
+    how many there were and went, and a checksum of those that are left."""
+    found = drop_repeated_words(_table(spark, data_dir, "documents"), window=20)
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as SentencePiece ids."""
     with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
