@@ -3,7 +3,7 @@
 Of every ``window`` words in a row one short phrase is chosen by its hash, the same one
 wherever these words stand. Texts are dealt into shards, and each shard gets the chosen
 phrases of its texts that recur anywhere in the corpus. It compiles them into an
-Aho-Corasick automaton, in which a word is a single letter, and streams its texts through
+Aho-Corasick automaton, in which a word is a pair of letters, and streams its texts through
 it. Only windows around the occurrences can be repeats; they are compared across shards by
 their hashes, and a window that stands elsewhere before goes."""
 
@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,9 @@ from tessera.llm.textbatch import mix, slices, span_hashes, utf8, word_spans
 SHARD_BYTES = 8 << 20
 #: Words in a phrase.
 PHRASE = 8
+#: A word is written as so many letters of so many bits each. Few different letters keep the
+#: automaton's steps short; words that are written alike only add candidates.
+LETTERS, LETTER_BITS = 2, 6
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,19 +96,22 @@ def _phrase_counts(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("shard", "text").mapInArrow(count, "phrase long, shard int, n int")
 
 
-def occurrences(words: np.ndarray, doc: np.ndarray, phrases: np.ndarray) -> np.ndarray:
-    """Starts of all occurrences of the phrases that begin at ``phrases``, by an automaton.
-
-    Each word is written as one of 2 ** 20 letters, a phrase as a string of them."""
+def occurrences(words: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """Starts of all occurrences of the phrases that begin at ``phrases``, by an automaton."""
     if not len(phrases):
         return phrases
-    letters = (words >> np.uint64(44)).astype("<u4") + np.uint32(0x10000)
+    letters = np.empty((len(words), LETTERS), np.uint8)
+    for i in range(LETTERS):
+        bits = words >> np.uint64(64 - LETTER_BITS * (i + 1)) & np.uint64((1 << LETTER_BITS) - 1)
+        # Each place in a word has an alphabet of its own, so matches begin with a word.
+        letters[:, i] = bits.astype(np.uint8) + (i << LETTER_BITS)
+    text = letters.tobytes().decode("latin-1")
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    text = letters.tobytes().decode("utf-32-le")
-    for start in phrases.tolist():
-        automaton.add_word(text[start : start + PHRASE])
+    for start in (phrases * LETTERS).tolist():
+        automaton.add_word(text[start : start + PHRASE * LETTERS])
     automaton.make_automaton()
-    return np.fromiter((end for end, _ in automaton.iter(text)), np.int64) - PHRASE + 1
+    ends = np.fromiter((end for end, _ in automaton.iter(text)), np.int64)
+    return (ends + 1) // LETTERS - PHRASE
 
 
 def _ordered(texts: pa.Table) -> pa.Table:
@@ -119,12 +126,10 @@ def _numbered(doc_ids: np.ndarray) -> np.ndarray:
     return (np.arange(len(doc_ids)) - first).astype(np.int32)
 
 
-PLACE = "struct<doc_id:long,version:int,start:int>"
-
-
 def _candidates(docs: DataFrame, recurring: DataFrame, window: int) -> DataFrame:
-    """(hash, check, place, repeats): windows around recurring phrases, each once for each
-    shard at its first place there, with its further places."""
+    """(hash, check, doc_id, at, repeats): windows around recurring phrases, each once for each
+    shard at its first place there, with its further places if there are any. ``at`` is the
+    number of the text with this doc_id and the window's first word in it."""
 
     def find(texts: pa.Table, phrases: pa.Table) -> pa.Table:
         texts = _ordered(texts.select(["doc_id", "text"]))
@@ -133,7 +138,7 @@ def _candidates(docs: DataFrame, recurring: DataFrame, window: int) -> DataFrame
         words, doc, _, _, first = _words(texts.column("text"))
         starts, hashes = chosen_phrases(words, doc, window)
         known = np.isin(hashes, phrases.column("phrase").to_numpy().view(np.uint64))
-        found = occurrences(words, doc, starts[known])
+        found = occurrences(words, starts[known][np.unique(hashes[known], return_index=True)[1]])
         # Every window that contains an occurrence, by the ends of ranges of starts.
         marks = np.zeros(len(words) + 2, np.int64)
         np.add.at(marks, np.maximum(found - (window - PHRASE), 0), 1)
@@ -150,20 +155,18 @@ def _candidates(docs: DataFrame, recurring: DataFrame, window: int) -> DataFrame
         new[1:] = hashed[1:] != hashed[:-1]
         heads = np.flatnonzero(new)
 
-        def places(at: np.ndarray) -> pa.StructArray:
-            number = doc[at]
-            return pa.StructArray.from_arrays(
-                [pa.array(ids[number]), pa.array(version[number]), pa.array((at - first[number]).astype(np.int32))], ["doc_id", "version", "start"]
-            )
-
-        rest = np.cumsum(~new)
-        offsets = np.append(rest[heads], rest[-1] if len(rest) else 0).astype(np.int32)
+        doc_id, place = ids[doc[at]], version[doc[at]].astype(np.int64) << 32 | (at - first[doc[at]])
+        rest = np.append(0, np.cumsum(~new))
+        offsets = np.append(rest[heads], rest[-1]).astype(np.int32)
+        further = pa.StructArray.from_arrays([pa.array(doc_id[~new]), pa.array(place[~new])], ["doc_id", "at"])
+        repeats = pa.ListArray.from_arrays(pa.array(offsets), further)
+        # In the order of the texts, rows take less room on their way.
         return pa.table({
-            "hash": pa.array(hashed[heads].view(np.int64)), "check": pa.array(check[heads]), "place": places(at[heads]),
-            "repeats": pa.ListArray.from_arrays(pa.array(offsets), places(at[~new])),
-        })
+            "hash": hashed[heads].view(np.int64), "check": check[heads], "doc_id": doc_id[heads], "at": place[heads],
+            "repeats": pc.if_else(pa.array(np.diff(offsets) > 0), repeats, pa.scalar(None, repeats.type)),
+        }).take(np.argsort(at[heads]))
 
-    shape = f"hash long, check int, place {PLACE}, repeats array<{PLACE}>"
+    shape = "hash long, check int, doc_id long, at long, repeats array<struct<doc_id:long,at:long>>"
     return docs.groupBy("shard").cogroup(recurring.groupBy("shard")).applyInArrow(find, shape)
 
 
@@ -175,8 +178,9 @@ def _without(docs: DataFrame, gone: DataFrame, window: int) -> DataFrame:
         texts = _ordered(copies)
         ids = texts.column("doc_id").to_numpy()
         _, doc, data, ends, first = _words(texts.column("text"))
-        number = np.searchsorted(ids, windows.column("doc_id").to_numpy(), "left") + windows.column("version").to_numpy()
-        at = first[number] + windows.column("start").to_numpy()
+        place = windows.column("at").to_numpy()
+        number = np.searchsorted(ids, windows.column("doc_id").to_numpy(), "left") + (place >> 32)
+        at = first[number] + (place & 0xFFFFFFFF)
         covered = np.zeros(len(doc) + 1, np.int64)
         np.add.at(covered, at, 1)
         np.add.at(covered, at + window, -1)
@@ -197,8 +201,8 @@ def _without(docs: DataFrame, gone: DataFrame, window: int) -> DataFrame:
         })
         # Repeated rows are treated alike.
         again = np.repeat(np.arange(len(ids)), result.column("copies").to_numpy())
-        empty = pa.compute.is_null(result.column("old"))
-        text = pa.compute.if_else(empty, pa.scalar(None, pa.large_string()), result.column("text"))
+        empty = pc.is_null(result.column("old"))
+        text = pc.if_else(empty, pa.scalar(None, pa.large_string()), result.column("text"))
         result = result.set_column(2, "text", text.cast(pa.string()))
         return result.select(["doc_id", "text", "n_words", "n_removed"]).take(again)
 
@@ -226,9 +230,10 @@ def drop_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     total = F.sum("n").over(Window.partitionBy("phrase"))
     recurring = _phrase_counts(sharded, window).withColumn("total", total).where("total > 1").select("shard", "phrase")
     found = _candidates(sharded, recurring, window)
-    first = F.row_number().over(Window.partitionBy("hash", "check").orderBy("place")) == 1
-    repeats = found.select(F.when(first, F.col("repeats")).otherwise(F.concat(F.array("place"), "repeats")).alias("gone"))
-    gone = repeats.select(F.explode("gone").alias("at")).select("at.*").withColumn("shard", shard)
+    first = F.row_number().over(Window.partitionBy("hash", "check").orderBy("doc_id", "at")) == 1
+    place = F.array(F.struct("doc_id", "at"))
+    repeats = F.when(first, F.col("repeats")).otherwise(F.when(F.col("repeats").isNull(), place).otherwise(F.concat(place, "repeats")))
+    gone = found.select(repeats.alias("gone")).select(F.inline("gone")).withColumn("shard", shard)
     without_id = docs.where("doc_id is null").select(
         "doc_id", "text", F.coalesce(F.regexp_count("text", F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")
     )

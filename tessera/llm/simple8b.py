@@ -31,13 +31,12 @@ class Packed:
 
 def _bits(values: np.ndarray) -> np.ndarray:
     """The number of bits that each value needs, 1 at least."""
-    bits = np.ones(len(values), np.uint8)
-    rest = values.copy()
-    for step in (32, 16, 8, 4, 2, 1):
-        high = rest >= np.uint64(1) << np.uint64(step)
-        bits += high * np.uint8(step)
-        rest = np.where(high, rest >> np.uint64(step), rest)
-    return bits
+    # A float's exponent tells it, but above 2 ** 53 rounding may lead to the next power.
+    high = values >> np.uint64(32)
+    large = high > 0
+    bits = np.frexp(np.where(large, high, values).astype(np.float64))[1].astype(np.uint8)
+    bits[large] += 32
+    return np.maximum(bits, 1)
 
 
 def encode(values: np.ndarray) -> Packed:

@@ -27,13 +27,14 @@ DERIVED = (
 # An element that is never closed reaches to the end of the page.
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _BREAK = re.compile(
-    r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|title|body|head|blockquote|pre)\b[^>]*>", re.I
+    r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|title|body|head|blockquote|pre)\b[^<>]*>", re.I
 )
-_TAG = re.compile(r"</?[a-z!?][^>]*>", re.I)
+# A tag ends before the next one begins, so tags that are never closed cost no more than others.
+_TAG = re.compile(r"</?[a-z!?][^<>]*>", re.I)
 _BLANKS = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r"\s*\n\s*")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-_LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_TITLE, _TITLE_END = re.compile(r"<title\b[^<>]*>", re.I), re.compile("</title", re.I)
+_LINK = re.compile(r"""<a\b[^<>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 def plain_text(page: str) -> str:
@@ -55,8 +56,8 @@ def _metadata(page: str, headers: str, payload_digest: str) -> str:
     fields = [("source-payload-digest", payload_digest)]
     fields += [("source-http-header", line) for line in headers.splitlines() if line.strip()]
     unseen = _UNSEEN.sub(" ", page)
-    if title := _TITLE.search(unseen):
-        fields.append(("title", _one_line(title[1])))
+    if (title := _TITLE.search(unseen)) and (end := _TITLE_END.search(unseen, title.end())):
+        fields.append(("title", _one_line(unseen[title.end() : end.start()])))
     fields += [("outlink", _one_line("".join(link))) for link in dict.fromkeys(_LINK.findall(unseen))]
     return "".join(f"{name}: {value}\r\n" for name, value in fields)
 

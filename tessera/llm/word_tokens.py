@@ -90,19 +90,38 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        #: Tokens that stand for themselves wherever a text has them as they are written.
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = KnownWords()
         #: The tokenizer itself ignores case, so words that differ in it share an entry.
         self.folds = '"Lowercase"' in definition
 
+    def _added_spans(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Starts and ends of the added tokens in the texts."""
+        text, spans, at = data.tobytes(), [], 0
+        places = {token: text.find(token) for token in self.added}
+        while places := {token: start for token, start in places.items() if start >= 0}:
+            token = min(places, key=lambda t: (places[t], -len(t)))
+            at = places[token] + 1
+            if np.searchsorted(bounds, at) == np.searchsorted(bounds, at + len(token) - 1):
+                spans.append((at - 1, at - 1 + len(token)))
+                at = spans[-1][1]
+            places = {t: start if start >= at else text.find(t, at) for t, start in places.items()}
+        return np.array(spans, np.int64).reshape(-1, 2)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids begin and end."""
         data, bounds = utf8(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
+        added = self._added_spans(data, bounds)
         if self.folds:
             data = lower_ascii(data)
-        starts, coded = words_at(data, part_begins(data, bounds))
+        # What lies between added tokens is encoded like a text of its own.
+        begins = part_begins(data, np.union1d(bounds, added) if len(added) else bounds)
+        for start, end in added:
+            begins[start + 1 : end] = False
+        starts, coded = words_at(data, begins)
         distinct = coded.dictionary.to_pylist()
         if len(self.known.slots) > REMEMBERED:
             self.known = KnownWords()

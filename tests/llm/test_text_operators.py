@@ -1,8 +1,10 @@
 """Corpus operators against brute force, exact round trips and the tokenizer libraries."""
 
+import functools
 import hashlib
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -18,7 +20,8 @@ from tessera.llm.packing import pack_documents, packing_patterns
 from tessera.llm.search import search
 from tessera.llm.sentencepiece_lattice import best_path, decode_documents, encode_documents, lattices
 from tessera.llm.token_files import read_token_files, write_token_files
-from tessera.llm.warc import derived_records, digest, plain_text
+from tessera.llm.warc import derive, derived_records, digest, plain_text
+from tessera.llm.word_tokens import WordEncoder
 
 # Invented texts with the odd cases that every operator must bear.
 ODD = [
@@ -36,12 +39,15 @@ def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def library_ids(name, text):
+@functools.cache
+def library(name):
     from tokenizers import Tokenizer
 
-    t = Tokenizer.from_file(tokenizer(name))
-    t.encode_special_tokens = True
-    return t.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(tokenizer(name))
+
+
+def library_ids(name, text):
+    return library(name).encode(text or "", add_special_tokens=False).ids
 
 
 def test_exact_duplicates_keep_the_largest_id(odd):
@@ -155,6 +161,17 @@ def test_token_files_hold_all_ids_in_order(spark, odd, scratch_dir):
         at += r.n_tokens
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_in_texts_have_their_own_ids(name):
+    with open(tokenizer(name), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    marks = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "text|>", "a", " ", "  ", "\n", "b.", "9", "é"]
+    rng = random.Random(4)
+    texts = ["a <|endoftext|> b", "<|endof", "text|>", "", *("".join(rng.choices(marks, k=8)) for _ in range(300))]
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert [ids[a:z].tolist() for a, z in zip(bounds[:-1], bounds[1:], strict=True)] == [library_ids(name, t) for t in texts]
+
+
 def test_packing_places_every_id_once(odd):
     rows = pack_documents(odd, tokenizer("word_bpe_49k.json"), end_id=1, limit=64).collect()
     for i in {i for i, _ in ODD}:
@@ -297,6 +314,14 @@ def test_derived_records_refer_to_their_response(spark):
     assert plain_text("<script>never closed") == "" and plain_text("1 < 2") == "1 < 2"
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a href=", "<title>", "<title ", "<!-", "<p ", "</", "<script ", " \n", "<a x='"])
+def test_malformed_pages_take_linear_time(part):
+    page = part * (1_000_000 // len(part))
+    start = time.process_time()
+    assert len(derive("<urn:uuid:1>", None, None, None, page, None)) == 2
+    assert time.process_time() - start < 2
+
+
 def test_operators_accept_empty_tables(spark, scratch_dir):
     none = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(none, f"{scratch_dir}/ids", tokenizer("byte_bpe_50k.json"), end_id=0)
