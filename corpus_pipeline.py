@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.exact_dedup import exact_duplicates
+from tessera.llm.exact_dedup import exact_duplicates, normalised
 from tessera.llm.jobs import training_labels
 from tessera.llm.near_dedup import near_duplicates
 from tessera.llm.packing import pack_documents
 from tessera.llm.quality import quality_scores
 from tessera.llm.staging import stage
 from tessera.llm.toxicity import toxicity_scores
+from tessera.operators.dedup import latest_per_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,13 +34,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text."""
-    return _kept(docs, exact_duplicates(docs))
+    """One row of each text, disregarding case: repeated rows count as copies too."""
+    digest = F.unhex(F.sha2(normalised(F.col("text")), 256))
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "digest").distinct()
+    marked = docs.withColumn("_digest", digest)
+    found = marked.join(kept, (F.col("_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return latest_per_key(found, ["_digest"], [F.col("doc_id")]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    return _kept(docs, near_duplicates(docs, words=5, percent=80))
+    """One document of each group that shares four fifths of its five-word shingles. Rows
+    without doc_id are in no group and stay."""
+    kept = near_duplicates(docs, words=5, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
+    return docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,12 +54,6 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, limit=2048)
 
 
-def _kept(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``found`` marks as kept; rows without doc_id all stay."""
-    kept = found.where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").union(docs.where("doc_id is null"))
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("quality", drop_low_quality),
