@@ -6,12 +6,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Longer texts are scored like any other but left out of a fit.
+#: Characters of the longest texts that a fit learns from, unless told otherwise.
 LONGEST = 20_000
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[pa.Array, list[int]]:
-    """Texts and 0/1 labels of at most ``size`` documents of each label.
+def training_sample(docs: DataFrame, labels: DataFrame, size: int, longest: int = LONGEST) -> tuple[pa.Array, list[int]]:
+    """Texts and 0/1 labels of at most ``size`` documents of each label, without texts of more
+    than ``longest`` characters: together they bound what reaches the driver.
 
     ``labels`` has doc_id and label. The choice depends on a hash of doc_id alone, so it
     is the same however the tables are partitioned."""
@@ -20,6 +21,6 @@ def training_sample(docs: DataFrame, labels: DataFrame, size: int) -> tuple[pa.A
     drawn = [known.where(F.col("label") == x).orderBy(order, "doc_id").limit(size) for x in (0, 1)]
     # At most 2 * size rows of two numbers.
     chosen = F.broadcast(drawn[0].union(drawn[1]).dropDuplicates(["doc_id"]))
-    texts = docs.where(F.length("text") <= LONGEST).select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.where(F.length("text") <= longest).select("doc_id", "text").join(chosen, "doc_id")
     found = texts.dropDuplicates(["doc_id"]).orderBy(order, "doc_id").select("text", "label").toArrow()
     return found["text"].combine_chunks(), found["label"].to_pylist()

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tessera.llm.labelled import training_sample
+from tessera.llm.labelled import LONGEST, training_sample
 from tessera.llm.textbatch import span_hashes, utf8, word_spans
 from tessera.llm.toxicity import with_scores
 
@@ -147,10 +147,11 @@ class QualityModel:
         }
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def quality_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest: int = LONGEST) -> DataFrame:
     """``docs`` with one more column, quality, from 0 to 1.
 
     ``labels`` (doc_id, label) names the documents to learn from; at most ``sample`` of
-    each label are used. Every text is scored whole; a null text is an empty one. Any
+    each label are used, and none of more than ``longest`` characters. Every text, however
+    long, is scored whole; a null text is an empty one. Any
     columns may be null, and all are kept except a former quality."""
-    return with_scores(docs, QualityModel().fit(*training_sample(docs, labels, sample)), "quality")
+    return with_scores(docs, QualityModel().fit(*training_sample(docs, labels, sample, longest)), "quality")

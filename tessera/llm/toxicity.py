@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.labelled import training_sample
+from tessera.llm.labelled import LONGEST, training_sample
 from tessera.llm.textbatch import lower_ascii, runs, slices, span_hashes, utf8
 
 NEUTRAL = "people"
@@ -155,13 +155,14 @@ class ToxicityModel:
         return np.concatenate(rows), np.concatenate(sentences), np.concatenate(firsts)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, longest: int = LONGEST) -> DataFrame:
     """``docs`` with one more column, toxicity, from 0 to 1.
 
     ``labels`` (doc_id, label) names the documents to learn from; at most ``sample`` of
-    each label are used. Every text is scored whole; a null text is an empty one. Any
+    each label are used, and none of more than ``longest`` characters. Every text, however
+    long, is scored whole; a null text is an empty one. Any
     columns may be null, and all are kept except a former toxicity."""
-    model = ToxicityModel().fit(*training_sample(docs, labels, sample))
+    model = ToxicityModel().fit(*training_sample(docs, labels, sample, longest))
     return with_scores(docs, model, "toxicity")
 
 
