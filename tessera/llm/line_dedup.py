@@ -1,13 +1,16 @@
 """Removal of repeated passages, word by word, with DataFrame functions only.
 
 A word goes when it lies in a window of 2 * ``grain`` words that begins earlier in the
-corpus as well. Comparing every window would take a row per word, so windows are first
-put into spans: those that begin before the same mark, a word chosen by its hash, share
-the words after that mark as their key. Equal windows have equal keys, wherever they are.
-Spans with a key of their own are done. Of spans that are equal as a whole all but the
-first are repeats, and only where spans with one key differ, at the ends of repeated
-passages, are windows compared one by one. Each is compared with all others, so the first
-place of one passage never hides that of a longer one."""
+corpus as well. Texts are winnowed: lines, which may be long and wrapped anywhere, count as
+pieces of a few words, and of the pieces in each window the one with the least hash is its
+fingerprint. Equal windows have equal fingerprints, wherever they are, and neighbours
+mostly share one, so there is a row for some 13 words.
+
+Places are then joined on their fingerprints. A fingerprint with one place is done. From the
+others the match is extended both ways: first over all windows of the fingerprint at once,
+and where places differ, at the ends of repeated passages, word by word. Each place is
+compared with all others, so the first place of one passage never hides that of a longer
+one."""
 
 from __future__ import annotations
 
@@ -19,7 +22,9 @@ from pyspark.sql import functions as F
 from tessera.llm.staging import stage
 
 DOC = ["doc_id", "version"]
-SPANS = "array<struct<mark:int,start:int,last:int>>"
+#: One word in LOW has a low hash, and seldom do more than NEAR of them lie in a window. Both
+#: affect speed only.
+LOW, NEAR = 8, 9
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -41,40 +46,64 @@ def _one_word(words: Column, start: Column, size: int) -> Column:
     return (words[start] == words[start + 1]) & (F.size(F.array_distinct(F.slice(words, start + 1, size))) == 1)
 
 
-def _spans(words: Column, marks: Column, size: int, key: int) -> Column:
-    """Windows by their first mark that has ``key`` words from there on in the window;
-    a window without one is a span of its own."""
+def _spans(words: Column, size: int, key: int) -> Column:
+    """Windows of ``size`` words by their fingerprint: of the pieces of ``key`` words in the
+    window the one that begins with the least hash, or the first of several. ``at`` is
+    where that piece begins, ``start`` and ``last`` are the first and last of its windows."""
+    reach = size - key + 1
     end = F.size(words) - size
+    place = lambda x: F.shiftrightunsigned(F.shiftleft(x, 32), 32).cast("int")
+    # Words with a low hash and their places in one number each. They hold the minimum of
+    # every window that has one.
+    low = F.array_compact(F.transform(words, lambda w, i: F.when(
+        F.hash(w) < -(2**31) + 2**32 // LOW, F.shiftleft(F.hash(w).cast("long"), 32) + i
+    )))
+
+    def least(low: Column) -> Column:
+        def windows(x: Column, i: Column) -> Column:
+            lesser = lambda start, count: F.filter(F.slice(low, start, count), lambda y: y < x)
+            # Few words are low, so that the next NEAR of them mostly fill a window.
+            many = lambda far: F.when(F.abs(place(F.get(low, far)) - place(x)) < reach, reach).otherwise(NEAR)
+            back = F.least(i, many(i - NEAR))
+            before = F.try_element_at(lesser(i - back + 1, back), F.lit(-1))
+            after = F.try_element_at(lesser(i + 2, many(i + NEAR)), F.lit(1))
+            return F.struct(
+                place(x).alias("at"),
+                F.greatest(F.lit(0), place(x) - reach + 1, place(before) + 1).alias("start"),
+                F.least(end, place(x), place(after) - reach).alias("last"),
+            )
+
+        return F.filter(F.transform(low, windows), lambda x: x["start"] <= x["last"])
+
+    def without(low: Column) -> Column:
+        """Windows between low words that are too far apart: each stands for itself."""
+        places = F.transform(low, place)
+        gaps = F.zip_with(F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(end + reach)), lambda a, b: F.struct(
+            (a + 1).alias("start"), F.least(b - reach, end).alias("last")
+        ))
+        return F.flatten(F.transform(F.filter(gaps, lambda x: x["start"] <= x["last"]), lambda x: F.transform(
+            F.sequence(x["start"], x["last"]), lambda s: F.struct(s.alias("at"), s.alias("start"), s.alias("last"))
+        )))
 
-    def between(before: Column, mark: Column) -> Column:
-        start, near = before + 1, mark - (size - key)
-        far = F.least(near - 1, end)
-        alone = F.transform(F.sequence(start, far), lambda s: F.struct(s.alias("mark"), s.alias("start"), s.alias("last")))
-        first, last = F.greatest(start, near), F.least(mark, end)
-        shared = F.array(F.struct(mark.alias("mark"), first.alias("start"), last.alias("last")))
-        none = F.array().cast(SPANS)
-        return F.concat(F.when(start <= far, alone).otherwise(none), F.when(first <= last, shared).otherwise(none))
-
-    beyond = F.array(F.size(words) + size)
-    return F.flatten(F.zip_with(F.concat(F.array(F.lit(-1)), marks), F.concat(marks, beyond), between))
+    return _let(low, lambda low: F.concat(least(low), without(low)))
 
 
 def window_spans(docs: DataFrame, grain: int) -> DataFrame:
     """(doc_id, version, key, whole, start, last, one_word): all windows of the texts,
-    those that begin at the words ``start`` to ``last`` in one row."""
+    those with one fingerprint in one row."""
     size, key = 2 * grain, max(1, grain // 3)
 
     def described(words: Column) -> Column:
-        marks = F.array_compact(F.transform(words, lambda w, i: F.when(F.xxhash64(w) % max(1, grain // 2) == 0, i)))
-        return F.transform(
-            _let(marks, lambda m: _spans(words, m, size, key)),
+        spans = F.transform(
+            _spans(words, size, key),
             lambda x: F.struct(
-                F.xxhash64(F.slice(words, x["mark"] + 1, key)).alias("key"),
+                F.xxhash64(F.slice(words, x["at"] + 1, key)).alias("key"),
                 F.xxhash64(F.slice(words, x["start"] + 1, x["last"] - x["start"] + size)).alias("whole"),
                 x["start"].alias("start"), x["last"].alias("last"),
                 ((x["start"] == x["last"]) & _one_word(words, x["start"], size)).alias("one_word"),
             ),
         )
+        return F.when(F.size(words) >= size, spans)
 
     return docs.select(*DOC, F.explode(_let(_words(), described)).alias("x")).select(*DOC, "x.*")
 
@@ -167,12 +196,14 @@ def drop_repeated_passages(docs: DataFrame, grain: int = 25) -> DataFrame:
     added: removed_lines, the numbers of the lines that are gone from 0 in ascending order,
     and removed_words. Null texts stay null, rows without doc_id stay as they are, and rows
     that repeat a doc_id and its text are treated alike. Other columns are kept."""
-    docs = _keyed(docs.drop("removed_lines", "removed_words"))
-    gone = _merged(repeated_words(docs.where("doc_id is not null and text is not null"), grain))
+    docs = docs.drop("removed_lines", "removed_words")
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    texts = _keyed(docs.select("doc_id", "text", others.alias("others")))
+    gone = _merged(repeated_words(texts.where("doc_id is not null and text is not null"), grain))
     left = F.when(F.col("gone").isNotNull(), _without(F.col("gone")))
-    found = docs.join(gone, DOC, "left").withColumn("left", left)
+    found = texts.join(gone, DOC, "left").withColumn("left", left)
     return found.select(
-        *[F.coalesce("left.text", "text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "version"],
+        *[F.coalesce("left.text", "text").alias("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns],
         F.coalesce("left.removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
         F.coalesce("left.removed_words", F.lit(0)).alias("removed_words"),
     )

@@ -229,8 +229,11 @@ def test_later_passages_go_and_the_first_stays(spark, odd):
     assert rows[11].text == f"{short}\nother end" and rows[11].removed_words == 80
     assert rows[12].text == docs[2][1]
     assert rows[13].text == "" and len(rows[13].removed_lines) == 8
-    odd_rows = {r.doc_id: r.text for r in drop_repeated_passages(odd).collect()}
-    assert odd_rows == dict(ODD)
+    # Columns named like the operator's own are kept.
+    named = odd.selectExpr("*", "doc_id + 1 as gone", "'l' as left", "'v' as version", "text as others")
+    odd_rows = drop_repeated_passages(named).collect()
+    assert {r.doc_id: r.text for r in odd_rows} == dict(ODD) and len(odd_rows) == len(ODD)
+    assert all((r.left, r.version, r.others) == ("l", "v", r.text) and r.gone == (r.doc_id and r.doc_id + 1) for r in odd_rows)
 
 
 def test_passages_that_begin_and_end_inside_lines_go(spark):
