@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.nearest import nearest_places
+from tessera.operators.nearest import nearest_matches, nearest_places
 from tessera.operators.quantiles import store_days, stored_quantiles
 from tessera.operators.timeline import join_days_within, join_latest_before
 from tessera.plans import market, pricing
@@ -111,3 +111,20 @@ def test_price_estimates(spark, sf001, scratch_dir):
     again = pricing.sale_price_model(spark, scratch_dir).toPandas().set_index("listing_no")
     gap = (again["predicted_price"] / estimates["predicted_price"] - 1).abs()
     assert len(again) == len(estimates) and gap.max() < 1e-6
+
+
+def test_several_nearest_matches_from_dense_towns_to_empty_seas(spark):
+    random.seed(8)
+    town = lambda n: [(48.1 + random.gauss(0, 0.02), 11.5 + random.gauss(0, 0.02)) for _ in range(n)]
+    anywhere = lambda n: [(math.degrees(math.asin(random.uniform(-1, 1))), random.uniform(-180, 180)) for _ in range(n)]
+    places = [(i, *p, i % 3) for i, p in enumerate(town(300) + anywhere(20) + [(45.0, 180.0)] * 7 + [(90.0, 3.0)])]
+    points = [(i, *p, i % 4) for i, p in enumerate(town(60) + anywhere(40) + [(45.0, -180.0), (-90.0, 0.0), (90.0, 0.0)])]
+    asked = spark.createDataFrame(points, "id int, latitude double, longitude double, kind int").withColumn("bins", F.array("kind"))
+    held = spark.createDataFrame(places, "no int, lat double, lon double, bin int").select("lat", "lon", "bin", F.struct("no").alias("other"))
+    found = nearest_matches(asked, held, "id", F.expr("(id + other.no) % 5 != 0"), 4).collect()
+    expected = set()
+    for i, lat, lon, kind in points:
+        near = sorted((round(_distance((lat, lon), p[1:3])), p[0]) for p in places if p[3] == kind and (i + p[0]) % 5)
+        expected |= {(i, rank, metres, no) for rank, (metres, no) in enumerate(near[:4], 1)}
+    assert {(r["id"], r["rank"], r["distance_m"], r["other"]["no"]) for r in found} == expected and len(found) == len(expected)
+    assert nearest_matches(asked, held.limit(0), "id", F.lit(True), 4).isEmpty()
