@@ -46,6 +46,13 @@ def _distance(a, b) -> float:
     return 2 * 6_371_000 * math.asin(min(1.0, math.sqrt(h)))
 
 
+def test_nearest_places_gathers_no_cubes_for_a_broadcast(spark):
+    point = spark.createDataFrame([(48.1, 11.5)], "latitude double, longitude double")
+    found = nearest_places(point, point.withColumn("score", F.lit(1)), "score")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(48.1, 11.5, 0.0, 1)]
+
+
 def test_nearest_places_anywhere_on_the_globe(spark):
     random.seed(3)
     anywhere = lambda n: [(math.degrees(math.asin(random.uniform(-1, 1))), random.uniform(-180, 180)) for _ in range(n)]
