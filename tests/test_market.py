@@ -47,12 +47,27 @@ def _distance(a, b) -> float:
 
 
 def test_nearest_places_gathers_no_cubes_for_a_broadcast(spark):
-    point = spark.createDataFrame([(48.1, 11.5)], "latitude double, longitude double")
+    point = spark.sql("SELECT 48.1D AS latitude, 11.5D AS longitude FROM range(1)")
     found = nearest_places(point, point.withColumn("score", F.lit(1)), "score")
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in found.collect()] == [(48.1, 11.5, 0.0, 1)]
 
 
+def test_nearest_matches_gathers_no_cubes_for_a_broadcast(spark, monkeypatch):
+    asked = spark.sql("SELECT 1 AS id, 48.1D AS latitude, 11.5D AS longitude, array(1, 2) AS bins FROM range(1)")
+    held = spark.sql("SELECT 48.1D AS lat, 11.5D AS lon, 2 AS bin, struct(7 AS no) AS other FROM range(1)")
+    plans, checkpoint = [], type(asked).checkpoint
+
+    def noted(frame, *given):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame, *given)
+
+    monkeypatch.setattr(type(asked), "checkpoint", noted)
+    found = nearest_matches(asked, held, "id", F.lit(True), 1)
+    assert [(r["id"], r["distance_m"], r["other"]["no"]) for r in found.collect()] == [(1, 0, 7)]
+    assert plans and not [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line and "cube" in line]
+
+
 def test_nearest_places_anywhere_on_the_globe(spark):
     random.seed(3)
     anywhere = lambda n: [(math.degrees(math.asin(random.uniform(-1, 1))), random.uniform(-180, 180)) for _ in range(n)]
