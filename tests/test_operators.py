@@ -182,6 +182,13 @@ def test_multi_hot_long_and_hashed(spark):
     assert rows[0].tags_slots[0] == rows[2].tags_slots[0] != rows[0].tags_slots[1]
 
 
+def test_multi_hot_long_spreads_rows_of_one_file(spark):
+    df = spark.range(40).selectExpr("id AS k", "if(id % 2 = 0, 'p, q', null) AS g").coalesce(1)
+    out = encode.multi_hot_long(df, "g", ["k"]).withColumn("task", F.spark_partition_id())
+    found = out.agg(F.count_distinct("task").alias("tasks"), F.count("*").alias("n"), F.sum("has_tag").alias("ones")).first()
+    assert found.tasks > 1 and (found.n, found.ones) == (80, 40)
+
+
 def test_bucketize_splits_null_and_errors(spark):
     splits = [0.0, 2.0, 4.0, float("inf")]
     df = spark.createDataFrame([(0.0,), (2.0,), (9.0,), (float("inf"),), (None,)], "x double")
