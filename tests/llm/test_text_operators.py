@@ -301,6 +301,19 @@ def test_search_equals_a_full_scan(spark):
         assert found[query] == [(i, -s) for s, i in sorted(scores)[:5]]
 
 
+def test_search_lists_copies_by_id_over_all_blocks(spark):
+    table = spark.createDataFrame([(i, f"all of w{i % 700} v{i % 7}") for i in range(7000)][::-1], "doc_id long, text string")
+    asked = table.where("doc_id % 500 = 0").withColumnRenamed("doc_id", "query_id")
+    found = defaultdict(list)
+    for r in search(table, asked, k=12).orderBy("query_id", "rank").collect():
+        found[r.query_id].append(r.doc_id)
+    # The ten copies come first, then those that share all words but one.
+    for query in range(0, 7000, 500):
+        copies = list(range(query % 700, 7000, 700))
+        others = [i for i in range(query % 7, 7000, 7) if i not in copies]
+        assert found[query] == copies + others[:2]
+
+
 def test_derived_records_refer_to_their_response(spark):
     # A made-up capture.
     page = '<html><head><title>A &amp; B</title><script>var x="</p>";</script></head><body><p>Hello<br>w&ouml;rld</p><a href="/x">link</a></body></html>'
